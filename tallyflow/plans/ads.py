@@ -132,3 +132,58 @@ def campaign_click_through_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def impressions_per_campaign_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impressions_per_campaign_window(impressions(_decoded(spark, tables_dir)))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+DECODED_ADS_CTE = r"""
+WITH m AS (
+  SELECT msg_seq, topic, received_at, value FROM ad_feed
+  WHERE topic IN ('impressions', 'clicks') AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'),
+e AS (
+  SELECT msg_seq, topic, received_at,
+    CASE WHEN topic = 'impressions' THEN json_extract_string(value, '$.impressionID')
+         ELSE json_extract_string(value, '$.clickID') END AS ad_id,
+    CASE WHEN topic = 'impressions' THEN json_extract_string(value, '$.ImpressionTime')
+         ELSE json_extract_string(value, '$.ClickTime') END AS t,
+    CASE WHEN topic = 'impressions' THEN json_extract_string(value, '$.CampaignName') END AS campaign
+  FROM m),
+d AS (
+  SELECT msg_seq, topic, received_at, ad_id,
+    CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN TRY_CAST(t || 'Z' AS TIMESTAMPTZ) END
+      AS event_time,
+    campaign
+  FROM e),
+imps AS (SELECT msg_seq, ad_id AS impressionID, event_time AS ImpressionTime, campaign AS CampaignName
+         FROM d WHERE topic = 'impressions'),
+clks AS (SELECT ad_id AS clickID, event_time AS ClickTime FROM d WHERE topic = 'clicks')
+"""
+
+DECODED_AD_MESSAGES_SQL = DECODED_ADS_CTE + """
+SELECT msg_seq, topic, received_at, ad_id, event_time, campaign FROM d
+"""
+
+IMPRESSIONS_WITH_CLICKS_SQL = DECODED_ADS_CTE + """
+SELECT i.impressionID, i.ImpressionTime, i.CampaignName, c.ClickTime
+FROM imps i LEFT JOIN clks c ON i.impressionID = c.clickID
+  AND c.ClickTime >= i.ImpressionTime AND c.ClickTime <= i.ImpressionTime + INTERVAL 15 MINUTE
+"""
+
+CAMPAIGN_CLICK_RATES_SQL = DECODED_ADS_CTE + """
+, flagged AS (
+  SELECT i.CampaignName, EXISTS (
+    SELECT 1 FROM clks c WHERE c.clickID = i.impressionID
+      AND c.ClickTime >= i.ImpressionTime AND c.ClickTime <= i.ImpressionTime + INTERVAL 15 MINUTE) AS hit
+  FROM imps i)
+SELECT CampaignName, count(*) AS impressions, count(*) FILTER (WHERE hit) AS clicked,
+       count(*) FILTER (WHERE hit) / count(*) AS ctr
+FROM flagged GROUP BY CampaignName
+"""
+
+CAMPAIGN_WINDOW_IMPRESSIONS_SQL = DECODED_ADS_CTE + """
+, w AS (SELECT CAST(floor(epoch(ImpressionTime) / 900) * 900 AS BIGINT) AS ws, CampaignName
+        FROM imps WHERE ImpressionTime IS NOT NULL)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 900) AS window_end, CampaignName,
+       count(*) AS impressions
+FROM w GROUP BY ws, CampaignName
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import split_drop_trailing, strict_decimal
 from tallyflow.operators.aggregates import order_by_measure
 from tallyflow.operators.joins import exclude_words
-from tallyflow.plans.search import tokens
+from tallyflow.plans.search import SPACE_SPLIT_SQL, tokens, unicode_lower_sql
 from tallyflow.sources.files import dropped_lines
 from tallyflow.sources.sinks import split_good_bad, write_quarantine
 from tallyflow.tables import load_table, run_dir
@@ -84,3 +84,37 @@ def keyword_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_cost_cased_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = _tagged_good(spark, tables_dir, "keyword_cost_cased")
     return keyword_cost(good, load_table(spark, tables_dir, "stop_words"), lowercase=False)
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+_GOOD_CAMPAIGN_ROWS_CTE = r"""
+WITH raw AS (
+  SELECT file_path, line_no, value, regexp_replace(value, ',+$', '') AS stripped
+  FROM file_drops WHERE starts_with(file_path, 'campaigns/')),
+f AS (SELECT file_path, line_no,
+             CASE WHEN value <> '' AND stripped = '' THEN []::VARCHAR[] ELSE string_split(stripped, ',') END AS fs
+      FROM raw),
+good AS (SELECT file_path, line_no, fs[1] AS phrase, CAST(fs[11] AS DECIMAL(38,10)) AS cost
+         FROM f WHERE len(fs) >= 11 AND regexp_full_match(fs[11], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+"""
+
+GOOD_CAMPAIGN_ROWS_SQL = _GOOD_CAMPAIGN_ROWS_CTE + """
+SELECT file_path, line_no, phrase, CAST(cost AS DOUBLE) AS cost FROM good
+"""
+
+
+def _keyword_cost_sql(lowercase: bool) -> str:
+    word = unicode_lower_sql("w") if lowercase else "w"
+    split = SPACE_SPLIT_SQL.replace("value", "phrase")
+    return _GOOD_CAMPAIGN_ROWS_CTE + f"""
+, toks AS (SELECT cost, unnest({split}) AS w FROM good),
+kw AS (SELECT cost, {word} AS keyword FROM toks)
+SELECT keyword, CAST(sum(cost) AS DOUBLE) AS total_cost
+FROM kw WHERE keyword NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+GROUP BY keyword ORDER BY total_cost DESC, keyword
+"""
+
+
+LOWERCASED_KEYWORD_COSTS_SQL = _keyword_cost_sql(True)
+CASED_KEYWORD_COSTS_SQL = _keyword_cost_sql(False)

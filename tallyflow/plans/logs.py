@@ -81,3 +81,31 @@ def log_level_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_level_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     drops = load_table(spark, tables_dir, "file_drops")
     return log_level_counts(dropped_lines(drops, LOG_FOLDER, ".log"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+_COMMA_LOG_CTE = r"""
+WITH raw AS (
+  SELECT value, regexp_replace(value, ',+$', '') AS stripped FROM file_drops
+  WHERE starts_with(file_path, 'logs/') AND ends_with(file_path, '.csv')),
+f AS (SELECT CASE WHEN value <> '' AND stripped = '' THEN []::VARCHAR[] ELSE string_split(stripped, ',') END AS fs,
+             string_split(value, ',') AS all_fs
+      FROM raw)
+"""
+
+COMMA_LOG_KEY_COUNTS_SQL = _COMMA_LOG_CTE + """
+SELECT fs[1] AS key, count(*) AS lines FROM f WHERE len(fs) >= 2 GROUP BY 1
+"""
+
+LEVEL_PREFIX_COUNTS_SQL = """
+SELECT split_part(value, ':', 1) AS level, count(*) AS count FROM file_drops
+WHERE starts_with(file_path, 'logs/') AND ends_with(file_path, '.log') GROUP BY 1
+"""
+
+HOURLY_LEVEL_COUNTS_SQL = _COMMA_LOG_CTE + r"""
+, t AS (SELECT all_fs[1] AS level, TRY_CAST(all_fs[2] || 'Z' AS TIMESTAMPTZ) AS ts FROM f
+        WHERE len(all_fs) >= 2 AND regexp_full_match(all_fs[2], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}'))
+SELECT to_timestamp(CAST(floor(epoch(ts) / 3600) * 3600 AS BIGINT)) AS hour_start, level, count(*) AS lines
+FROM t WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -32,3 +32,16 @@ def age_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_connections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_connections(load_table(spark, tables_dir, "people"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+AGE_FLAGS_SQL = """
+SELECT person_id, name, age, city, CASE WHEN age > 18 THEN 'Y' ELSE 'N' END AS flag FROM people
+"""
+
+INTEGER_MEAN_CONNECTIONS_SQL = """
+SELECT age, CAST(trunc(sum(connections) / count(*)) AS BIGINT) AS mean_connections
+FROM people WHERE age IS NOT NULL AND connections IS NOT NULL
+GROUP BY age ORDER BY mean_connections DESC, age
+"""

@@ -51,3 +51,23 @@ def high_value_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{run_dir(spark, 'high_value_customers')}/tuples"
     write_tuples(high_value_customers(load_table(spark, tables_dir, "purchases")), out)
     return read_tuples(spark, out, [("customer_id", "bigint"), ("total", "bigint")])
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+CUSTOMER_TOTALS_SQL = """
+SELECT customer_id, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total_spend
+FROM purchases GROUP BY customer_id ORDER BY total_spend DESC NULLS LAST, customer_id
+"""
+
+TRUNCATED_TOTALS_ABOVE_500_SQL = """
+SELECT customer_id, CAST(sum(CAST(trunc(amount) AS BIGINT)) AS BIGINT) AS total
+FROM purchases GROUP BY customer_id HAVING sum(CAST(trunc(amount) AS BIGINT)) > 500
+"""
+
+TEN_BIGGEST_SPENDERS_SQL = """
+WITH t AS (SELECT customer_id, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total_spend
+           FROM purchases GROUP BY customer_id HAVING total_spend IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, customer_id) AS INTEGER) AS rank, customer_id, total_spend
+FROM t ORDER BY total_spend DESC, customer_id LIMIT 10
+"""

@@ -75,3 +75,19 @@ def top_rated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_raters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_raters(load_table(spark, tables_dir, "ratings"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+RATING_VALUE_COUNTS_SQL = "SELECT rating, count(*) AS count FROM ratings GROUP BY rating"
+
+ITEM_COUNT_MEAN_TITLE_SQL = """
+WITH s AS (SELECT item_id, count(rating) AS n_ratings, avg(rating) AS avg_rating FROM ratings GROUP BY item_id)
+SELECT s.item_id, t.title, s.n_ratings, s.avg_rating FROM s LEFT JOIN titles t USING (item_id)
+"""
+
+POPULAR_HIGHLY_RATED_TITLES_SQL = """
+WITH s AS (SELECT item_id, count(rating) AS n_ratings, avg(rating) AS avg_rating FROM ratings
+           WHERE rating IS NOT NULL GROUP BY item_id HAVING count(rating) > 500 AND avg(rating) > 4.5)
+SELECT s.item_id, t.title, s.n_ratings, s.avg_rating FROM s JOIN titles t USING (item_id)
+"""

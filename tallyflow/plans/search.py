@@ -337,3 +337,127 @@ def sliding_line_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sliding_top_words(_search(spark, tables_dir))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+# Each statement states a job's result over tables registered under their own
+# names; the tests run it in DuckDB and compare with the Spark job.
+
+# Tokens of ``value`` split at single spaces with trailing empty tokens dropped.
+SPACE_SPLIT_SQL = (
+    "CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(value, ' '), ' ') END"
+)
+
+
+def unicode_lower_sql(expr: str) -> str:
+    """DuckDB lower-casing adjusted to the Unicode root mapping (dotted capital I, final sigma)."""
+    return (
+        f"regexp_replace(lower(replace({expr}, 'İ', 'i̇')), "
+        r"'(\p{L})σ([^\p{L}]|$)', '\1ς\2', 'g')"
+    )
+
+
+SEARCH_TOKENS_CTE = f"""
+WITH lines AS (SELECT line_id, arrived_at, value FROM text_feed WHERE channel = 'search'),
+toks AS (SELECT line_id, arrived_at, unnest({SPACE_SPLIT_SQL}) AS word FROM lines)
+"""
+
+LOWERCASED_TOKEN_COUNTS_SQL = SEARCH_TOKENS_CTE + f"""
+SELECT {unicode_lower_sql('word')} AS word, count(*) AS count
+FROM toks GROUP BY 1 ORDER BY count DESC, word
+"""
+
+EMPTY_LINES_SQL = "SELECT count(*) FILTER (WHERE value = '') AS empty_lines FROM text_feed"
+
+TOKEN_POSITIONS_SQL = f"""
+WITH lines AS (SELECT line_id, {SPACE_SPLIT_SQL} AS toks FROM text_feed WHERE channel = 'search')
+SELECT line_id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS position,
+       unnest(toks) AS token
+FROM lines
+"""
+
+FEED_ROWS_SQL = "SELECT line_id, channel, arrived_at, value FROM text_feed"
+
+CASED_TOKEN_TOTALS_SQL = SEARCH_TOKENS_CTE + "SELECT word, count(*) AS total FROM toks GROUP BY word"
+
+ALL_PIECE_COUNTS_SQL = """
+WITH toks AS (SELECT unnest(string_split(value, ' ')) AS word FROM text_feed WHERE channel = 'search')
+SELECT word, count(*) AS count FROM toks GROUP BY word
+"""
+
+FIVE_SECOND_BATCH_COUNTS_SQL = SEARCH_TOKENS_CTE + """
+SELECT to_timestamp(CAST(floor(epoch(arrived_at) / 5) * 5 AS BIGINT)) AS batch_start, word, count(*) AS count
+FROM toks GROUP BY ALL
+"""
+
+WORD_WINDOW_COUNTS_SQL = SEARCH_TOKENS_CTE + """
+, w AS (SELECT CAST(floor(epoch(arrived_at) / 4) * 4 AS BIGINT) - k * 4 AS ws, word
+        FROM toks, range(0, 5) r(k))
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 20) AS window_end, word, count(*) AS count
+FROM w GROUP BY ALL
+"""
+
+PREFIX_WINDOW_COUNTS_FILLED_SQL = SEARCH_TOKENS_CTE + f"""
+, big AS (SELECT arrived_at, {unicode_lower_sql('word')} AS word FROM toks),
+big2 AS (SELECT * FROM big WHERE starts_with(word, 'big')),
+c AS (SELECT CAST(floor(epoch(arrived_at) / 4) * 4 AS BIGINT) - k * 4 AS ws, word, count(*) AS n
+      FROM big2, range(0, 3) r(k) GROUP BY ALL),
+last AS (SELECT CAST(floor(epoch(max(arrived_at)) / 4) * 4 AS BIGINT) AS le FROM lines),
+spans AS (SELECT word, CAST(floor(epoch(min(arrived_at)) / 4) * 4 AS BIGINT) - 8 AS fs FROM big2 GROUP BY word),
+g AS (SELECT word, unnest(generate_series(fs, le, 4)) AS ws FROM spans, last)
+SELECT to_timestamp(g.ws) AS window_start, to_timestamp(g.ws + 12) AS window_end, g.word,
+       coalesce(c.n, 0) AS count
+FROM g LEFT JOIN c ON g.word = c.word AND g.ws = c.ws
+"""
+
+_NUMBERS_CTE = """
+WITH nums AS (
+  SELECT arrived_at, TRY_CAST(value AS BIGINT) AS n FROM text_feed
+  WHERE channel = 'numbers' AND regexp_full_match(value, '[+-]?[0-9]+')
+    AND TRY_CAST(value AS BIGINT) IS NOT NULL),
+c AS (SELECT CAST(floor(epoch(arrived_at) / 4) * 4 AS BIGINT) - k * 4 AS ws,
+             CAST(sum(CAST(n AS HUGEINT)) AS BIGINT) AS total
+      FROM nums, range(0, 3) r(k) GROUP BY 1)
+"""
+
+NUMBER_WINDOW_SUMS_SQL = _NUMBERS_CTE + """
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 12) AS window_end, total FROM c
+"""
+
+NUMBER_WINDOW_SUMS_FILLED_SQL = _NUMBERS_CTE + """
+, g AS (SELECT unnest(generate_series(
+          CAST(floor(epoch(min(arrived_at)) / 4) * 4 AS BIGINT) - 8,
+          CAST(floor(epoch(max(arrived_at)) / 4) * 4 AS BIGINT), 4)) AS ws FROM nums)
+SELECT to_timestamp(g.ws) AS window_start, to_timestamp(g.ws + 12) AS window_end,
+       coalesce(c.total, 0) AS total
+FROM g LEFT JOIN c USING (ws)
+"""
+
+LINE_VALUE_WINDOW_COUNTS_SQL = """
+WITH lines AS (SELECT arrived_at, value FROM text_feed WHERE channel = 'search'),
+w AS (SELECT CAST(floor(epoch(arrived_at) / 4) * 4 AS BIGINT) - k * 4 AS ws, value FROM lines, range(0, 3) r(k))
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 12) AS window_end, value, count(*) AS count
+FROM w GROUP BY ALL
+"""
+
+LINE_WINDOW_COUNTS_FILLED_SQL = """
+WITH lines AS (SELECT arrived_at FROM text_feed WHERE channel = 'search'),
+c AS (SELECT CAST(floor(epoch(arrived_at) / 4) * 4 AS BIGINT) - k * 4 AS ws, count(*) AS n
+      FROM lines, range(0, 3) r(k) GROUP BY 1),
+g AS (SELECT unnest(generate_series(
+        CAST(floor(epoch(min(arrived_at)) / 4) * 4 AS BIGINT) - 8,
+        CAST(floor(epoch(max(arrived_at)) / 4) * 4 AS BIGINT), 4)) AS ws FROM lines)
+SELECT to_timestamp(g.ws) AS window_start, to_timestamp(g.ws + 12) AS window_end, coalesce(c.n, 0) AS lines
+FROM g LEFT JOIN c USING (ws)
+"""
+
+HOURLY_TOP_WORDS_SQL = SEARCH_TOKENS_CTE + f"""
+, lw AS (SELECT arrived_at, {unicode_lower_sql('word')} AS word FROM toks WHERE word <> ''),
+c AS (SELECT CAST(floor(epoch(arrived_at) / 900) * 900 AS BIGINT) - k * 900 AS ws, word, count(*) AS count
+      FROM lw, range(0, 4) r(k) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY count DESC, word) AS rank FROM c)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end,
+       CAST(rank AS INTEGER) AS rank, word, count
+FROM r WHERE rank <= 10
+"""

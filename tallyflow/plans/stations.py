@@ -24,3 +24,11 @@ def station_minimum(readings: DataFrame, kind: str = "TMIN") -> DataFrame:
 
 def station_minimum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_minimum(load_table(spark, tables_dir, "station_readings"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+LOWEST_TMIN_PER_STATION_SQL = """
+SELECT station, min(value) AS min_value, printf('%.2f F', min(value)) AS shown
+FROM station_readings WHERE kind = 'TMIN' AND value IS NOT NULL GROUP BY station ORDER BY station
+"""

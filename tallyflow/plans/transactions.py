@@ -213,3 +213,86 @@ def running_card_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spend_by_country_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend_by_country_window(_txns(spark, tables_dir), load_table(spark, tables_dir, "cards"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+
+def _json_int_sql(field: str, sql_type: str) -> str:
+    return (
+        f"CASE WHEN json_type(value, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string(value, '$.{field}') AS {sql_type}) END"
+    )
+
+
+DECODED_TRANSACTIONS_CTE = rf"""
+WITH m AS (
+  SELECT msg_seq, received_at, value, json_extract_string(value, '$.transaction_dt') AS dt FROM txn_messages
+  WHERE (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'),
+d AS (
+  SELECT msg_seq, received_at,
+    {_json_int_sql('card_id', 'BIGINT')} AS card_id,
+    {_json_int_sql('amount', 'INTEGER')} AS amount,
+    {_json_int_sql('postal_code', 'BIGINT')} AS postal_code,
+    {_json_int_sql('post_id', 'BIGINT')} AS post_id,
+    CASE WHEN regexp_full_match(dt, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') THEN TRY_CAST(dt || 'Z' AS TIMESTAMPTZ)
+         WHEN regexp_full_match(dt, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?Z') THEN TRY_CAST(dt AS TIMESTAMPTZ)
+    END AS transaction_dt
+  FROM m)
+"""
+
+DECODED_TRANSACTIONS_SQL = DECODED_TRANSACTIONS_CTE + """
+SELECT msg_seq, received_at, card_id, amount, postal_code, post_id, transaction_dt FROM d
+"""
+
+DELAYED_OVER_30_MINUTES_SQL = DECODED_TRANSACTIONS_CTE + """
+SELECT msg_seq, card_id, amount, transaction_dt, received_at,
+       CAST((epoch_us(received_at) - epoch_us(transaction_dt)) // 1000000 AS BIGINT) AS delay_seconds
+FROM d WHERE transaction_dt IS NOT NULL AND received_at > transaction_dt + INTERVAL 30 MINUTE
+"""
+
+SLIDING_INVOICE_SUMS_SQL = DECODED_TRANSACTIONS_CTE + """
+, w AS (SELECT CAST(floor(epoch(transaction_dt) / 300) * 300 AS BIGINT) - k * 300 AS ws, amount
+        FROM d, range(0, 3) r(k) WHERE transaction_dt IS NOT NULL)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 900) AS window_end,
+       CAST(sum(amount) AS BIGINT) AS Total_invoice
+FROM w GROUP BY ws
+"""
+
+TUMBLING_INVOICE_SUMS_SQL = DECODED_TRANSACTIONS_CTE + """
+, w AS (SELECT CAST(floor(epoch(transaction_dt) / 900) * 900 AS BIGINT) AS ws, amount
+        FROM d WHERE transaction_dt IS NOT NULL)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 900) AS window_end,
+       CAST(sum(amount) AS BIGINT) AS Total_invoice
+FROM w GROUP BY ws
+"""
+
+MEMBER_TOTALS_SQL = DECODED_TRANSACTIONS_CTE + """
+SELECT c.member_id, count(*) AS txns, CAST(sum(d.amount) AS BIGINT) AS total_amount
+FROM d LEFT JOIN cards c ON d.card_id = c.card_id GROUP BY c.member_id
+"""
+
+
+def _with_cards_sql(join: str) -> str:
+    return DECODED_TRANSACTIONS_CTE + f"""
+SELECT d.msg_seq, d.card_id, d.amount, d.postal_code, d.post_id, d.transaction_dt,
+       c.member_id, c.card_issue_date, c.country, c.state
+FROM d {join} JOIN cards c ON d.card_id = c.card_id
+"""
+
+
+TRANSACTIONS_WITH_CARDS_SQL = _with_cards_sql("LEFT")
+TRANSACTIONS_OF_KNOWN_CARDS_SQL = _with_cards_sql("INNER")
+
+CARD_TOTALS_SQL = DECODED_TRANSACTIONS_CTE + """
+SELECT card_id, count(*) AS txns, CAST(sum(amount) AS BIGINT) AS total_amount
+FROM d WHERE card_id IS NOT NULL GROUP BY card_id
+"""
+
+COUNTRY_WINDOW_TOTALS_SQL = DECODED_TRANSACTIONS_CTE + """
+, w AS (SELECT CAST(floor(epoch(d.transaction_dt) / 900) * 900 AS BIGINT) AS ws, c.country, d.amount
+        FROM d LEFT JOIN cards c ON d.card_id = c.card_id WHERE d.transaction_dt IS NOT NULL)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 900) AS window_end, country,
+       count(*) AS txns, CAST(sum(amount) AS BIGINT) AS total_amount
+FROM w GROUP BY ws, country
+"""
