@@ -31,6 +31,11 @@ def count_by(df: DataFrame, keys: str | Sequence[str], out: str = "count") -> Da
     return df.groupBy(*_keys(keys)).agg(F.count(F.lit(1)).alias(out))
 
 
+def group_sizes(df: DataFrame, key: str, out: str = "size") -> DataFrame:
+    """Rows per key. Grouping the values themselves is never needed to know a group's size."""
+    return count_by(df, key, out)
+
+
 def sum_by(
     df: DataFrame,
     keys: str | Sequence[str],

@@ -19,13 +19,13 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has no more than ``rows`` rows; reads at most ``rows + 1``."""
-    return len(df.limit(rows + 1).collect()) <= rows
+    """True when ``df`` has no more than ``rows`` rows; counts at most ``rows + 1`` on the executors."""
+    return df.limit(rows + 1).count() <= rows
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the row count is proven to be within ``rows``."""
-    return F.broadcast(df) if has_at_most(df.select(F.lit(1)), rows) else df
+    return F.broadcast(df) if has_at_most(df, rows) else df
 
 
 def exclude_words(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.decode import ad_columns, is_json_object
 from tallyflow.operators.joins import interval_join
 from tallyflow.operators.windows import window_agg
-from tallyflow.sources.sinks import write_quarantine
+from tallyflow.sources.sinks import quarantine
 from tallyflow.tables import load_table, run_dir
 
 ATTRIBUTION_WINDOW = "15 minutes"
@@ -115,9 +115,12 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_ad_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    good, bad = decode_ad_feed(load_table(spark, tables_dir, "ad_feed"))
-    write_quarantine(bad, f"{run_dir(spark, 'decode_ad_feed')}/quarantine")
-    return good
+    tagged = tag_ad_messages(load_table(spark, tables_dir, "ad_feed"))
+    quarantine(tagged, f"{run_dir(spark, 'decode_ad_feed')}/quarantine",
+               ["msg_seq", "topic", "received_at", "value", "reason"])
+    return tagged.where(F.col("reason").isNull()).select(
+        "msg_seq", "topic", "received_at", "ad_id", "event_time", "campaign"
+    )
 
 
 def attribution_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:

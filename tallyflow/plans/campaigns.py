@@ -16,7 +16,7 @@ from tallyflow.operators.aggregates import order_by_measure
 from tallyflow.operators.joins import exclude_words
 from tallyflow.plans.search import SPACE_SPLIT_SQL, tokens, unicode_lower_sql
 from tallyflow.sources.files import dropped_lines
-from tallyflow.sources.sinks import split_good_bad, write_quarantine
+from tallyflow.sources.sinks import quarantine, split_good_bad
 from tallyflow.tables import load_table, run_dir
 
 CAMPAIGN_FOLDER = "campaigns/"
@@ -64,11 +64,11 @@ def keyword_cost(rows: DataFrame, stop: DataFrame, lowercase: bool = True) -> Da
 
 
 def _tagged_good(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Good campaign rows, after quarantining and counting the bad ones for ``job``."""
     lines = dropped_lines(load_table(spark, tables_dir, "file_drops"), CAMPAIGN_FOLDER)
     tagged = tag_campaign_lines(lines)
-    good, bad = split_good_bad(tagged)
-    write_quarantine(bad.select("file_path", "line_no", "value", "reason"), f"{run_dir(spark, job)}/quarantine")
-    return good
+    quarantine(tagged, f"{run_dir(spark, job)}/quarantine", ["file_path", "line_no", "value", "reason"])
+    return split_good_bad(tagged)[0]
 
 
 def campaign_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_drop_trailing, text_before
 from tallyflow.functions.time import parse_plain_utc, utc_hour
-from tallyflow.operators.aggregates import count_by
+from tallyflow.operators.aggregates import count_by, group_sizes
 from tallyflow.sources.files import dropped_lines
-from tallyflow.sources.sinks import split_good_bad, write_quarantine
+from tallyflow.sources.sinks import quarantine
 from tallyflow.tables import load_table, run_dir
 
 LOG_FOLDER = "logs/"
@@ -41,7 +41,7 @@ def tag_comma_log(lines: DataFrame) -> DataFrame:
 def log_group_sizes(tagged: DataFrame) -> DataFrame:
     """Good comma-log lines per first field, kept as written."""
     good = tagged.where(F.col("reason").isNull())
-    return count_by(good, "key", out="lines")
+    return group_sizes(good, "key", out="lines")
 
 
 def log_level_hourly(tagged: DataFrame) -> DataFrame:
@@ -62,19 +62,16 @@ def _comma_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_group_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = _comma_log(spark, tables_dir)
-    _, bad = split_good_bad(tagged)
-    write_quarantine(bad.select("file_path", "line_no", "value", "reason"),
-                     f"{run_dir(spark, 'log_group_sizes')}/quarantine")
+    quarantine(tagged, f"{run_dir(spark, 'log_group_sizes')}/quarantine", ["file_path", "line_no", "value", "reason"])
     return log_group_sizes(tagged)
 
 
 def log_level_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = _comma_log(spark, tables_dir)
-    unreadable = tagged.where(F.col("logged_at").isNull()).withColumn(
-        "reason", F.coalesce(F.col("reason"), F.lit("no readable time in field 1"))
+    timed = tagged.withColumn(
+        "reason", F.when(F.col("logged_at").isNull(), F.lit("no readable time in field 1"))
     )
-    write_quarantine(unreadable.select("file_path", "line_no", "value", "reason"),
-                     f"{run_dir(spark, 'log_level_hourly')}/quarantine")
+    quarantine(timed, f"{run_dir(spark, 'log_level_hourly')}/quarantine", ["file_path", "line_no", "value", "reason"])
     return log_level_hourly(tagged)
 
 

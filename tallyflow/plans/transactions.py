@@ -15,7 +15,7 @@ from tallyflow.functions.decode import is_json_object, transaction_columns
 from tallyflow.functions.time import floor_time, utc_day, whole_seconds_between
 from tallyflow.operators.joins import enrich
 from tallyflow.operators.windows import micros, window_agg
-from tallyflow.sources.sinks import write_quarantine
+from tallyflow.sources.sinks import quarantine
 from tallyflow.tables import load_table, run_dir
 
 INVOICE_WINDOW, INVOICE_SLIDE = "15 minutes", "5 minutes"
@@ -157,10 +157,10 @@ def approx_distinct_cards_per_window(txns: DataFrame, size: str = INVOICE_WINDOW
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """Decode the transaction table and quarantine invalid messages for ``job``."""
-    good, bad = decode_transactions(load_table(spark, tables_dir, "txn_messages"))
-    write_quarantine(bad, f"{run_dir(spark, job)}/quarantine")
-    return good
+    """Decode the transaction table, quarantining and counting invalid messages for ``job``."""
+    tagged = tag_messages(load_table(spark, tables_dir, "txn_messages"))
+    quarantine(tagged, f"{run_dir(spark, job)}/quarantine", ["msg_seq", "received_at", "value", "reason"])
+    return tagged.where(F.col("reason").isNull()).select("msg_seq", "received_at", *TXN_COLUMNS)
 
 
 def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:

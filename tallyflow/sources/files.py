@@ -23,6 +23,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def from_lines(spark: SparkSession, lines: Sequence[str]) -> DataFrame:
+    """A small in-memory list of lines as a one-column table."""
+    return spark.createDataFrame([(line,) for line in lines], "value string")
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
+    """CSV files with a declared schema; bad values become null."""
+    return spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)
+
+
 def parse_delimited(
     lines: DataFrame,
     sep: str,
@@ -63,6 +73,73 @@ def dropped_lines(file_drops: DataFrame, prefix: str, suffix: str | None = None)
     return file_drops.where(cond)
 
 
+def _archived(reader, archive_dir: str | None):
+    if archive_dir:
+        return reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    return reader
+
+
+def stream_lines(
+    spark: SparkSession,
+    path: str | None = None,
+    host: str | None = None,
+    port: int | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """A stream of text lines with their arrival time ``ts``.
+
+    Reads new files in a folder, or a TCP text socket when ``host`` and
+    ``port`` are given (the socket source keeps no replayable offsets, so it is
+    for watching, not for restartable jobs).
+    """
+    if host is not None and port is not None:
+        reader = spark.readStream.format("socket").option("host", host).option("port", port)
+        lines = reader.load()
+    else:
+        reader = spark.readStream.format("text")
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        lines = reader.load(path)
+    return lines.select("value", F.current_timestamp().alias("ts"))
+
+
+def stream_json(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    max_files: int | None = 1,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """JSON-lines files dropped into a folder, oldest first, ``max_files`` per batch.
+
+    Without ``schema`` the schema is inferred from the files present when the
+    stream starts (columns in alphabetical order).
+    """
+    reader = spark.readStream.format("json")
+    if schema:
+        reader = reader.schema(schema)
+    else:
+        spark.conf.set("spark.sql.streaming.schemaInference", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _archived(reader, archive_dir).load(path)
+
+
+def stream_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    header: bool = False,
+    max_files: int | None = 1,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """CSV files dropped into a folder with a declared schema, ``max_files`` per batch."""
+    reader = spark.readStream.format("csv").schema(schema).option("header", header)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _archived(reader, archive_dir).load(path)
+
+
 def stream_dropped_files(
     spark: SparkSession,
     folder: str,
@@ -79,9 +156,7 @@ def stream_dropped_files(
     reader = spark.readStream.format("text").option("wholetext", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    reader = reader.option("pathGlobFilter", "[!._]*")
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    reader = _archived(reader.option("pathGlobFilter", "[!._]*"), archive_dir)
     files = reader.load(folder).select(
         "value",
         F.col("_metadata.file_path").alias("abs_path"),

@@ -33,10 +33,9 @@ def read_tuples(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]
 
 
 def write_quarantine(bad: DataFrame, path: str) -> dict[str, int]:
-    """Write rejected rows, each with its ``reason``, and return counts per reason.
+    """Write rejected rows, each with its ``reason``, and return how many there were.
 
-    The counts are gathered as a side metric of the same write, so the rejected
-    rows are scanned once.
+    The count is gathered as a side metric of the same write.
     """
     seen = Observation("quarantine")
     counted = bad.observe(seen, F.count(F.lit(1)).alias("rejected"))
@@ -44,17 +43,30 @@ def write_quarantine(bad: DataFrame, path: str) -> dict[str, int]:
     return {k: int(v) for k, v in seen.get.items()}
 
 
+def quarantine(tagged: DataFrame, path: str, columns: Sequence[str], reason: str = "reason") -> dict[str, int]:
+    """Write the rows of ``tagged`` that carry a ``reason`` and report good and bad counts.
+
+    Both counts are observed on the one pass that writes the quarantine; they
+    are returned and also saved as ``counts`` beside the quarantined rows.
+    """
+    seen = Observation("lines")
+    observed = tagged.observe(
+        seen,
+        F.count_if(F.col(reason).isNull()).alias("good"),
+        F.count_if(F.col(reason).isNotNull()).alias("bad"),
+    )
+    observed.where(F.col(reason).isNotNull()).select(*columns).write.mode("overwrite").parquet(
+        f"{path}/rows"
+    )
+    counts = {k: int(v) for k, v in seen.get.items()}
+    tagged.sparkSession.createDataFrame([(counts["good"], counts["bad"])], "good bigint, bad bigint").write.mode(
+        "overwrite"
+    ).json(f"{path}/counts")
+    return counts
+
+
 def split_good_bad(tagged: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
     """Rows with a null ``reason`` are good; the rest are quarantined with it."""
     good = tagged.where(F.col(reason).isNull()).drop(reason)
     bad = tagged.where(F.col(reason).isNotNull())
     return good, bad
-
-
-def count_good_bad(tagged: DataFrame, reason: str = "reason") -> dict[str, int]:
-    """Good and bad row counts in one aggregate pass."""
-    row = tagged.agg(
-        F.count_if(F.col(reason).isNull()).alias("good"),
-        F.count_if(F.col(reason).isNotNull()).alias("bad"),
-    ).first()
-    return {"good": int(row["good"]), "bad": int(row["bad"])}

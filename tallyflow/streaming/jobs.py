@@ -56,6 +56,20 @@ def read_batch_word_count(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(spark, f"{out}/counts", ["batch_start", "word"]).select("batch_start", "word", "count")
 
 
+def start_counts_per_micro_batch(feed: DataFrame, out: str, every: str | None = "5 seconds",
+                                 available_now: bool = False) -> list[StreamingQuery]:
+    """Case-sensitive word counts of each micro-batch alone, logged under its ``batch_id``."""
+    lines = search.search_lines(feed)
+    return [to_partial_log(
+        lines, lambda batch: search.running_word_counts(batch, out="count"),
+        f"{out}/counts", _ckpt(out, "counts"), every, available_now,
+    )]
+
+
+def read_counts_per_micro_batch(spark: SparkSession, out: str) -> DataFrame:
+    return read_log(spark, f"{out}/counts").select("batch_id", "word", "count")
+
+
 def start_running_word_totals(feed: DataFrame, out: str, every: str | None = "6 seconds",
                               available_now: bool = False) -> list[StreamingQuery]:
     """Totals since the start; every trigger re-emits every word seen so far."""
@@ -363,7 +377,7 @@ def read_completed_orders(spark: SparkSession, out: str) -> DataFrame:
         "order_status STRING, file_path STRING, line_no INT, value STRING, reason STRING"
     )
     rows = spark.read.schema(schema).json(f"{out}/orders")
-    return rows.where(~F.col("quarantined")).select(*orders.JSON_ORDER_FIELDS)
+    return rows.where(~F.col("quarantined").cast("boolean")).select(*orders.JSON_ORDER_FIELDS)
 
 
 def start_order_ingest(lines: DataFrame, out: str, every: str | None = "30 seconds",
@@ -376,7 +390,7 @@ def start_order_ingest(lines: DataFrame, out: str, every: str | None = "30 secon
 
 def read_order_ingest(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.parquet(f"{out}/orders")
-    return rows.where(~F.col("quarantined")).select("file_path", "line_no", *orders.ORDER_FIELDS)
+    return rows.where(~F.col("quarantined").cast("boolean")).select("file_path", "line_no", *orders.ORDER_FIELDS)
 
 
 def start_latest_order_status(lines: DataFrame, out: str, every: str | None = "30 seconds",
