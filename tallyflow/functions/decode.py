@@ -8,7 +8,7 @@ reason so that jobs can quarantine them instead of dropping them silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.time import parse_plain_utc, parse_utc
@@ -18,7 +18,7 @@ TRANSACTION_FIELDS = (
     "card_id BIGINT, amount INT, postal_code BIGINT, post_id BIGINT, transaction_dt STRING"
 )
 # Order records in dropped JSON files.
-ORDER_FIELDS = (
+ORDER_SCHEMA = (
     "order_id BIGINT, order_customer_id BIGINT, order_date STRING, order_status STRING, amount DOUBLE"
 )
 # Ad impressions and clicks share one feed; each message uses one of the two shapes.
@@ -31,6 +31,18 @@ WEATHER_FIELDS = (
 )
 
 
+def parse_once(df: DataFrame, keep: list[str], **parsed: Column) -> DataFrame:
+    """Evaluate each parse once per row and expose it as a column.
+
+    The parsed values come out of a one-row generator, so later projections
+    and filters read the parsed columns instead of Catalyst inlining the
+    parse into each field that uses it (which would parse the text once per
+    field, and again in pushed-down filters).
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in parsed.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def is_json_object(value: Column) -> Column:
     """True when the text is a JSON object; false for arrays, scalars and broken text."""
     return F.json_object_keys(value).isNotNull()
@@ -41,9 +53,8 @@ def json_fields(value: Column, schema: str) -> Column:
     return F.from_json(value, schema)
 
 
-def transaction_columns(value: Column) -> list[Column]:
-    """The five decoded transaction fields, with the time parsed as UTC."""
-    j = json_fields(value, TRANSACTION_FIELDS)
+def transaction_columns(j: Column) -> list[Column]:
+    """The five transaction fields of a parsed struct, with the time read as UTC."""
     return [
         j["card_id"].alias("card_id"),
         j["amount"].alias("amount"),
@@ -53,9 +64,8 @@ def transaction_columns(value: Column) -> list[Column]:
     ]
 
 
-def order_columns(value: Column, parse_date: bool) -> list[Column]:
-    """The five order fields; ``order_date`` stays text unless ``parse_date``."""
-    j = json_fields(value, ORDER_FIELDS)
+def order_columns(j: Column, parse_date: bool) -> list[Column]:
+    """The five order fields of a parsed struct; ``order_date`` stays text unless ``parse_date``."""
     date = parse_plain_utc(j["order_date"]) if parse_date else j["order_date"]
     return [
         j["order_id"].alias("order_id"),
@@ -66,23 +76,26 @@ def order_columns(value: Column, parse_date: bool) -> list[Column]:
     ]
 
 
-def ad_columns(topic: Column, value: Column) -> list[Column]:
-    """Impressions and clicks decoded into one shape: id, event time and campaign."""
-    imp = json_fields(value, IMPRESSION_FIELDS)
-    clk = json_fields(value, CLICK_FIELDS)
+# Both ad message shapes in one schema, so each message is parsed once.
+AD_FIELDS = f"{IMPRESSION_FIELDS}, {CLICK_FIELDS}"
+
+
+def ad_columns(topic: Column, j: Column) -> list[Column]:
+    """Impressions and clicks of a parsed struct in one shape: id, event time and campaign."""
     is_imp = topic == F.lit("impressions")
     return [
-        F.when(is_imp, imp["impressionID"]).otherwise(clk["clickID"]).alias("ad_id"),
-        parse_plain_utc(
-            F.when(is_imp, imp["ImpressionTime"]).otherwise(clk["ClickTime"])
-        ).alias("event_time"),
-        F.when(is_imp, imp["CampaignName"]).alias("campaign"),
+        F.when(is_imp, j["impressionID"]).otherwise(j["clickID"]).alias("ad_id"),
+        parse_plain_utc(F.when(is_imp, j["ImpressionTime"]).otherwise(j["ClickTime"])).alias("event_time"),
+        F.when(is_imp, j["CampaignName"]).alias("campaign"),
     ]
 
 
-def weather_columns(value: Column) -> list[Column]:
-    """Six CSV fields; quotes are removed, nothing is trimmed, bad fields are null."""
-    c = F.from_csv(value, WEATHER_FIELDS, {"mode": "PERMISSIVE"})
+def weather_struct(value: Column) -> Column:
+    """The six CSV fields; quotes are removed, nothing is trimmed, bad fields are null."""
+    return F.from_csv(value, WEATHER_FIELDS, {"mode": "PERMISSIVE"})
+
+
+def weather_columns(c: Column) -> list[Column]:
     return [c[name].alias(name) for name in
             ("DateTime", "Temperature", "Humidity", "WindSpeed", "Pressure", "Summary")]
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.decode import ad_columns, is_json_object
+from tallyflow.functions.decode import AD_FIELDS, ad_columns, is_json_object, parse_once
 from tallyflow.operators.joins import interval_join
 from tallyflow.operators.windows import window_agg
 from tallyflow.sources.sinks import quarantine
@@ -25,13 +25,16 @@ TOPICS = ("impressions", "clicks")
 
 def tag_ad_messages(feed: DataFrame) -> DataFrame:
     """Every message decoded to ``ad_id``, ``event_time`` and ``campaign``, or given a reason."""
-    valid_topic = F.col("topic").isin(*TOPICS)
-    reason = F.when(~valid_topic, F.lit("unknown topic")).when(
-        ~is_json_object(F.col("value")), F.lit("not a JSON object")
+    parsed = parse_once(
+        feed, ["msg_seq", "topic", "received_at", "value"],
+        j=F.from_json("value", AD_FIELDS), valid=is_json_object(F.col("value")),
     )
-    return feed.select(
+    reason = F.when(~F.col("topic").isin(*TOPICS), F.lit("unknown topic")).when(
+        ~F.col("valid"), F.lit("not a JSON object")
+    )
+    return parsed.select(
         "msg_seq", "topic", "received_at", "value",
-        *ad_columns(F.col("topic"), F.col("value")),
+        *ad_columns(F.col("topic"), F.col("j")),
         reason.alias("reason"),
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.functions.decode import parse_once
 from tallyflow.functions.text import split_drop_trailing, strict_decimal
 from tallyflow.operators.aggregates import order_by_measure
 from tallyflow.operators.joins import exclude_words
@@ -25,13 +26,14 @@ COST_FIELD = 10
 
 def tag_campaign_lines(lines: DataFrame) -> DataFrame:
     """Every campaign line with phrase, exact cost and a reason when it is unusable."""
-    fields = split_drop_trailing(F.col("value"), ",")
+    split = parse_once(lines, ["file_path", "line_no", "value"], fields=split_drop_trailing(F.col("value"), ","))
+    fields = F.col("fields")
     cost = strict_decimal(F.get(fields, COST_FIELD))
     reason = (
         F.when(F.size(fields) <= COST_FIELD, F.lit("fewer than 11 fields"))
         .when(cost.isNull(), F.lit("cost is not a number"))
     )
-    return lines.select(
+    return split.select(
         "file_path",
         "line_no",
         "value",

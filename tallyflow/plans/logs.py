@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.functions.decode import parse_once
 from tallyflow.functions.text import split_drop_trailing, text_before
 from tallyflow.functions.time import parse_plain_utc, utc_hour
 from tallyflow.operators.aggregates import count_by, group_sizes
@@ -27,8 +28,9 @@ def log_level_counts(lines: DataFrame) -> DataFrame:
 
 def tag_comma_log(lines: DataFrame) -> DataFrame:
     """Comma-log lines with key, time and a reason when they have fewer than two fields."""
-    fields = split_drop_trailing(F.col("value"), ",")
-    return lines.select(
+    split = parse_once(lines, ["file_path", "line_no", "value"], fields=split_drop_trailing(F.col("value"), ","))
+    fields = F.col("fields")
+    return split.select(
         "file_path",
         "line_no",
         "value",

@@ -47,6 +47,25 @@ def top_rated(
     )
 
 
+def genre_rating_summary(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Rated items, rating rows and mean rating per genre of the titled items.
+
+    Ratings are first summed per item, so the join and the genre explode see
+    one row per item however skewed the ratings are; the genre mean is the
+    total of ratings over their count, not a mean of item means.
+    """
+    per_item = ratings.where(F.col("rating").isNotNull()).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    genres = titles.select("item_id", F.explode(F.split("genres", r"\|")).alias("genre"))
+    joined = per_item.join(genres, "item_id")
+    return joined.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("n").alias("n_ratings"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"),
+    )
+
+
 def approx_distinct_raters(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per item from mergeable HLL sketches.
 
@@ -73,6 +92,10 @@ def top_rated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_rated(load_table(spark, tables_dir, "ratings"), load_table(spark, tables_dir, "titles"))
 
 
+def genre_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return genre_rating_summary(load_table(spark, tables_dir, "ratings"), load_table(spark, tables_dir, "titles"))
+
+
 def approx_distinct_raters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_raters(load_table(spark, tables_dir, "ratings"))
 
@@ -91,3 +114,11 @@ WITH s AS (SELECT item_id, count(rating) AS n_ratings, avg(rating) AS avg_rating
            WHERE rating IS NOT NULL GROUP BY item_id HAVING count(rating) > 500 AND avg(rating) > 4.5)
 SELECT s.item_id, t.title, s.n_ratings, s.avg_rating FROM s JOIN titles t USING (item_id)
 """
+
+GENRE_COUNT_MEAN_SQL = """
+WITH per_item AS (SELECT item_id, count(*) AS n, sum(rating) AS total FROM ratings
+                  WHERE rating IS NOT NULL GROUP BY item_id),
+g AS (SELECT item_id, unnest(string_split(genres, '|')) AS genre FROM titles)
+SELECT genre, count(*) AS items, CAST(sum(n) AS BIGINT) AS n_ratings, sum(total) / sum(n) AS avg_rating
+FROM per_item JOIN g USING (item_id) GROUP BY genre
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.decode import is_json_object, transaction_columns
+from tallyflow.functions.decode import TRANSACTION_FIELDS, is_json_object, parse_once, transaction_columns
 from tallyflow.functions.time import floor_time, utc_day, whole_seconds_between
 from tallyflow.operators.joins import enrich
 from tallyflow.operators.windows import micros, window_agg
@@ -26,13 +26,16 @@ TXN_COLUMNS = ("card_id", "amount", "postal_code", "post_id", "transaction_dt")
 
 def tag_messages(messages: DataFrame) -> DataFrame:
     """Each message with its decoded fields, or a reason when it is not a JSON object."""
-    valid = is_json_object(F.col("value"))
-    return messages.select(
+    parsed = parse_once(
+        messages, ["msg_seq", "received_at", "value"],
+        j=F.from_json("value", TRANSACTION_FIELDS), valid=is_json_object(F.col("value")),
+    )
+    return parsed.select(
         "msg_seq",
         "received_at",
         "value",
-        *transaction_columns(F.col("value")),
-        F.when(~valid, F.lit("not a JSON object")).alias("reason"),
+        *transaction_columns(F.col("j")),
+        F.when(~F.col("valid"), F.lit("not a JSON object")).alias("reason"),
     )
 
 

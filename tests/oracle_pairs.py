@@ -23,6 +23,8 @@ PAIRS = [
     (purchases.high_value_customers_job, purchases.TRUNCATED_TOTALS_ABOVE_500_SQL, False),
     (purchases.top_customers_job, purchases.TEN_BIGGEST_SPENDERS_SQL, True),
     (stations.station_minimum_job, stations.LOWEST_TMIN_PER_STATION_SQL, True),
+    (stations.station_maximum_job, stations.HIGHEST_TMAX_PER_STATION_SQL, True),
+    (ratings.genre_rating_summary_job, ratings.GENRE_COUNT_MEAN_SQL, False),
     (ratings.rating_histogram_job, ratings.RATING_VALUE_COUNTS_SQL, False),
     (ratings.top_rated_job, ratings.POPULAR_HIGHLY_RATED_TITLES_SQL, False),
     (ratings.item_rating_summary_job, ratings.ITEM_COUNT_MEAN_TITLE_SQL, False),

@@ -179,3 +179,29 @@ def test_delay_is_strictly_more_than_thirty_minutes(spark):
                                      "transaction_dt timestamp, received_at timestamp")
     got = [(r.msg_seq, r.delay_seconds) for r in transactions.delayed_transactions(df).collect()]
     assert got == [(2, 1801)]
+
+
+def test_weather_lines_decode_and_daily_summary(spark):
+    from tallyflow.plans import weather
+
+    # Made-up weather lines for the test.
+    lines = spark.createDataFrame(
+        [("DateTime,Temperature,Humidity,WindSpeed,Pressure,Summary",),
+         ("2024-03-21 23:00:00.000 -0500,6.78,0.88,7.6225,0.0,Partly Cloudy",),
+         ('2024-03-21 01:00:00.000 +0200,abc,0.5,11.0,1000.1,"Cloudy, windy"',),
+         ("2024-03-21 02:00:00.000 +0200,4.5,0.57,10.9,1018.53,Partly Cloudy ",),
+         ("2024-03-21 03:00:00.000 +0200,3.5",),
+         ("2024-03-21 01:59:59.000 +0200,1.0,,,,",),
+         ("   ",), ("",)],
+        "value string",
+    )
+    rec = weather.weather_records(lines).collect()
+    assert len(rec) == 6
+    assert (rec[0].DateTime, rec[0].Temperature, rec[0].Summary) == ("DateTime", None, "Summary")
+    assert rec[2].Temperature is None and rec[2].Summary == "Cloudy, windy"
+    assert rec[3].Summary == "Partly Cloudy " and rec[4].Humidity is None
+    calm = [r.DateTime for r in weather.calm_weather(weather.weather_records(lines)).collect()]
+    assert calm == ["2024-03-21 23:00:00.000 -0500"]
+    days = {r.day.isoformat(): (r.readings, r.min_temp, r.max_temp)
+            for r in weather.daily_summary(weather.weather_records(lines)).collect()}
+    assert days == {"2024-03-22": (1, 6.78, 6.78), "2024-03-21": (2, 3.5, 4.5), "2024-03-20": (1, 1.0, 1.0)}
