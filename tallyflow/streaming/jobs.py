@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyflow.operators.joins import enrich
 from tallyflow.plans import ads, orders, search, transactions, weather
 from tallyflow.streaming.run import (
     last_emission,
@@ -229,7 +230,7 @@ def start_enrich_transactions(messages: DataFrame, cards: DataFrame, out: str, h
     """
     tagged = transactions.tag_messages(messages)
     lookup = cards.select("card_id", *transactions.CARD_COLUMNS, F.lit(True).alias("known"))
-    joined = tagged.join(lookup, "card_id", "left")
+    joined = enrich(tagged, lookup, "card_id", "left")
     if how == "inner":
         # Invalid messages stay in the batch so the quarantine still receives them.
         joined = joined.where(F.col("known") | F.col("reason").isNotNull())

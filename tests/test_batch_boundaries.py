@@ -205,3 +205,22 @@ def test_weather_lines_decode_and_daily_summary(spark):
     days = {r.day.isoformat(): (r.readings, r.min_temp, r.max_temp)
             for r in weather.daily_summary(weather.weather_records(lines)).collect()}
     assert days == {"2024-03-22": (1, 6.78, 6.78), "2024-03-21": (2, 3.5, 4.5), "2024-03-20": (1, 1.0, 1.0)}
+
+
+def test_lookup_join_broadcast_and_salted_paths_agree(spark):
+    from tallyflow.operators.joins import enrich
+    from tests.compare import sort_key
+
+    facts = spark.createDataFrame(
+        [(i, 7 if i % 3 else (i % 5) + 1, i) for i in range(200)] + [(500, None, 1), (501, 99, 2)],
+        "msg_seq bigint, card_id bigint, amount int",
+    )
+    cards = spark.createDataFrame([(k, k * 10) for k in range(1, 8)], "card_id bigint, member_id bigint")
+    small = sorted((tuple(r) for r in enrich(facts, cards, "card_id").collect()), key=sort_key)
+    salted = enrich(facts, cards, "card_id", max_broadcast_rows=0, salt=4)
+    assert "BroadcastHashJoin" not in salted._sc._jvm.PythonSQLUtils.explainString(
+        salted._jdf.queryExecution(), "simple")
+    assert sorted((tuple(r) for r in salted.collect()), key=sort_key) == small
+    assert len(small) == 202
+    inner = enrich(facts, cards, "card_id", "inner", max_broadcast_rows=0, salt=4).count()
+    assert inner == 200
