@@ -140,7 +140,7 @@ def impressions_per_campaign_window_job(spark: SparkSession, tables_dir: str) ->
     return impressions_per_campaign_window(impressions(_decoded(spark, tables_dir)))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- expected results as SQL (DuckDB dialect)
 
 DECODED_ADS_CTE = r"""
 WITH m AS (

@@ -88,7 +88,7 @@ def keyword_cost_cased_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyword_cost(good, load_table(spark, tables_dir, "stop_words"), lowercase=False)
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- expected results as SQL (DuckDB dialect)
 
 _GOOD_CAMPAIGN_ROWS_CTE = r"""
 WITH raw AS (

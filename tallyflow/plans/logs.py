@@ -82,7 +82,7 @@ def log_level_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_level_counts(dropped_lines(drops, LOG_FOLDER, ".log"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- expected results as SQL (DuckDB dialect)
 
 _COMMA_LOG_CTE = r"""
 WITH raw AS (

@@ -34,7 +34,7 @@ def mean_connections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_connections(load_table(spark, tables_dir, "people"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- expected results as SQL (DuckDB dialect)
 
 AGE_FLAGS_SQL = """
 SELECT person_id, name, age, city, CASE WHEN age > 18 THEN 'Y' ELSE 'N' END AS flag FROM people

@@ -53,7 +53,7 @@ def high_value_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tuples(spark, out, [("customer_id", "bigint"), ("total", "bigint")])
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- expected results as SQL (DuckDB dialect)
 
 CUSTOMER_TOTALS_SQL = """
 SELECT customer_id, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total_spend

@@ -100,7 +100,7 @@ def approx_distinct_raters_job(spark: SparkSession, tables_dir: str) -> DataFram
     return approx_distinct_raters(load_table(spark, tables_dir, "ratings"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- expected results as SQL (DuckDB dialect)
 
 RATING_VALUE_COUNTS_SQL = "SELECT rating, count(*) AS count FROM ratings GROUP BY rating"
 

@@ -339,7 +339,7 @@ def sliding_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sliding_top_words(_search(spark, tables_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- expected results as SQL (DuckDB dialect)
 # Each statement states a job's result over tables registered under their own
 # names; the tests run it in DuckDB and compare with the Spark job.
 

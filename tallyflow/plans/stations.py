@@ -39,7 +39,7 @@ def station_maximum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_maximum(load_table(spark, tables_dir, "station_readings"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- expected results as SQL (DuckDB dialect)
 
 LOWEST_TMIN_PER_STATION_SQL = """
 SELECT station, min(value) AS min_value, printf('%.2f F', min(value)) AS shown

@@ -218,7 +218,7 @@ def spend_by_country_window_job(spark: SparkSession, tables_dir: str) -> DataFra
     return spend_by_country_window(_txns(spark, tables_dir), load_table(spark, tables_dir, "cards"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------- expected results as SQL (DuckDB dialect)
 
 
 def _json_int_sql(field: str, sql_type: str) -> str:

@@ -15,7 +15,7 @@ from tallyflow.plans import (
     transactions,
 )
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, SQL of its expected result, whether row order is part of the result)
 PAIRS = [
     (people.age_flag_job, people.AGE_FLAGS_SQL, False),
     (people.mean_connections_job, people.INTEGER_MEAN_CONNECTIONS_SQL, True),

@@ -1,4 +1,4 @@
-"""Every job with a reference statement matches it on the stored tables."""
+"""Every job with an SQL statement of its result matches it on the stored tables."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ LONG_OUTPUTS = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql, ordered", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql, ordered):
+def test_job_matches_its_sql(spark, data_root, folder, job, sql, ordered):
     tables = os.path.join(data_root, folder)
     con = duck(tables)
     df = job(spark, tables)

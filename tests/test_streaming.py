@@ -181,7 +181,11 @@ def test_dropped_files_one_per_batch_with_archive(spark):
     assert got == [(1, 10.0), (3, 2.5)]
     bad = spark.read.json(f"{out}/orders").where(F.col("quarantined").cast("boolean")).collect()
     assert [(r.file_path, r.line_no) for r in bad] == [("orders/orders-1.json", 2)]
-    assert os.path.exists(archive)
+    archived = [f for _, _, files in os.walk(archive) for f in files if f.endswith(".json")]
+    left = [f for f in os.listdir(watched) if f.endswith(".json")]
+    # Files move once the batch after theirs has committed, so the last one stays.
+    assert sorted(archived + left) == ["orders-0.json", "orders-1.json", "orders-2.json"]
+    assert len(archived) >= 1 and "orders-2.json" in left
 
 
 def test_counts_per_micro_batch_carry_nothing_over(spark):
