@@ -70,12 +70,14 @@ def attribute_clicks(imps: DataFrame, clks: DataFrame, how: str = "left") -> Dat
     """Impressions paired with clicks that came within the attribution window.
 
     ``how`` is ``left`` (every impression, null ``ClickTime`` when unclicked),
-    ``inner`` (matched pairs only) or ``right`` (every click, null impression
-    columns when none matches).
+    ``inner`` (matched pairs only) or ``right`` (every click with its own
+    ``clickID``, null impression columns when none matches).
     """
     joined = interval_join(
         imps, clks, "impressionID", "clickID", "ImpressionTime", "ClickTime", ATTRIBUTION_WINDOW, how
     )
+    if how == "right":
+        return joined.select("clickID", "ClickTime", "impressionID", "ImpressionTime", "CampaignName")
     return joined.select("impressionID", "ImpressionTime", "CampaignName", "ClickTime")
 
 

@@ -339,7 +339,7 @@ def start_attribute_clicks(imps: DataFrame, clks: DataFrame, out: str, how: str
 
 
 def read_attribute_clicks(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/pairs").select("impressionID", "ImpressionTime", "CampaignName", "ClickTime")
+    return spark.read.parquet(f"{out}/pairs")
 
 
 def start_impressions_per_campaign_window(imps: DataFrame, out: str, every: str | None = "10 seconds",
