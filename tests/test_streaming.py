@@ -215,3 +215,31 @@ def test_json_and_csv_folder_streams(spark):
     assert [tuple(r) for r in spark.read.parquet(f"{out}/o").collect()] == [(1, "COMPLETE")]
     w = spark.read.schema(WEATHER_FIELDS).json(f"{out}/w").first()
     assert (w.Temperature, w.Summary) == (5.5, "Partly Cloudy")
+
+
+def test_latest_order_upserts_and_reprocessing_leaves_table_unchanged(spark):
+    root = _folder("drops")
+    watched = os.path.join(root, "orders")
+    os.makedirs(watched)
+    # Made-up order records for the test.
+    files = {
+        "orders-0.json": '{"order_id":1,"order_status":"PENDING","order_date":"2024-03-01 10:00:00","amount":5}\n'
+                         '{"order_id":2,"order_status":"PENDING","order_date":"2024-03-01 11:00:00","amount":7}\n',
+        "orders-1.json": '{"order_id":1,"order_status":"COMPLETE","order_date":"2024-03-02 09:00:00","amount":5}\n'
+                         '{"order_id":2,"order_status":"CLOSED"}\n',
+    }
+    for i, (name, text) in enumerate(files.items()):
+        path = os.path.join(watched, name)
+        with open(path, "w") as fh:
+            fh.write(text)
+        os.utime(path, (time.time() - 1000 + i, time.time() - 1000 + i))
+    out = _folder("out")
+    finish(jobs.start_latest_order_status(stream_dropped_files(spark, watched), out, available_now=True))
+    first = sorted((r.order_id, r.order_status, r.line_no) for r in jobs.read_latest_order_status(spark, out).collect())
+    assert first == [(1, "COMPLETE", 1), (2, "PENDING", 2)]
+    # The same file dropped again, later: a re-read of identical records.
+    again = os.path.join(watched, "orders-0.json")
+    os.utime(again, (time.time(), time.time()))
+    finish(jobs.start_latest_order_status(stream_dropped_files(spark, watched), out, available_now=True))
+    second = sorted((r.order_id, r.order_status, r.line_no) for r in jobs.read_latest_order_status(spark, out).collect())
+    assert second == first
