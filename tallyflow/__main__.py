@@ -32,7 +32,7 @@ from tallyflow.plans import (
 )
 from tallyflow.sources.files import stream_dropped_files
 from tallyflow.streaming import jobs
-from tallyflow.streaming.run import finish
+from tallyflow.streaming.run import finish, state_partitions
 from tallyflow.tables import load_table
 
 BATCH_JOBS = {
@@ -142,6 +142,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--tables", help="folder of the stored tables, for the feed's column types")
     stream.add_argument("--available-now", action="store_true")
     stream.add_argument("--max-files", type=int, default=1)
+    stream.add_argument("--state-partitions", type=int, help="shuffle and state partitions of a new query")
     stream.add_argument("--show", type=int, default=0)
     args = parser.parse_args(argv)
 
@@ -164,12 +165,12 @@ def main(argv: list[str] | None = None) -> int:
         if not args.tables:
             parser.error("--tables is needed to know the feed's columns")
         schema = load_table(spark, args.tables, table).schema
-        feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", args.max_files).parquet(args.source)
-        queries = start(feed, args.run, available_now=args.available_now)
+        source = spark.readStream.schema(schema).option("maxFilesPerTrigger", args.max_files).parquet(args.source)
     else:
         start, read = FILE_STREAMS[args.job]
-        lines = stream_dropped_files(spark, args.source, max_files=args.max_files)
-        queries = start(lines, args.run, available_now=args.available_now)
+        source = stream_dropped_files(spark, args.source, max_files=args.max_files)
+    with state_partitions(spark, args.state_partitions):
+        queries = start(source, args.run, available_now=args.available_now)
     finish(queries)
     if args.show:
         read(spark, args.run).show(args.show, truncate=False)

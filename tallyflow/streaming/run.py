@@ -16,13 +16,35 @@ update output, or the last batch for complete output.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``n`` shuffle and state partitions.
+
+    A stateful query fixes its partition count in its checkpoint when it first
+    starts and keeps it across restarts, and adaptive execution does not
+    coalesce streaming shuffles. Size it for the cluster's cores rather than
+    inheriting the batch default. Queries copy the setting when they start, so
+    it is restored as soon as the block ends.
+    """
+    if n is None:
+        yield
+        return
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _trigger(writer: DataStreamWriter, every: str | None, available_now: bool) -> DataStreamWriter:
     if available_now:
         return writer.trigger(availableNow=True)
