@@ -224,3 +224,37 @@ def test_lookup_join_broadcast_and_salted_paths_agree(spark):
     assert len(small) == 202
     inner = enrich(facts, cards, "card_id", "inner", max_broadcast_rows=0, salt=4).count()
     assert inner == 200
+
+
+def test_late_messages_are_those_behind_the_watermark_of_earlier_batches(spark):
+    t = dt.datetime(2024, 3, 1, 10, 0, tzinfo=UTC)
+    rows = [
+        (1, 1, 5, 1, 1, t, t + dt.timedelta(seconds=5)),                               # batch 10:00:00
+        (2, 1, 5, 1, 1, t - dt.timedelta(minutes=45), t + dt.timedelta(seconds=15)),   # behind 09:30: late
+        (3, 1, 5, 1, 1, t - dt.timedelta(minutes=20), t + dt.timedelta(seconds=16)),   # within 30 minutes
+        (4, 1, 5, 1, 1, t - dt.timedelta(hours=2), t + dt.timedelta(seconds=7)),       # same batch as the max
+        (5, 1, 5, 1, 1, None, t + dt.timedelta(seconds=30)),
+    ]
+    df = spark.createDataFrame(rows, "msg_seq bigint, card_id bigint, amount int, postal_code bigint, post_id bigint, "
+                                     "transaction_dt timestamp, received_at timestamp")
+    late = transactions.late_transactions(df).collect()
+    assert [(r.msg_seq, r.behind_seconds) for r in late] == [(2, 900)]
+
+
+def test_ad_messages_with_unknown_topic_or_broken_json_are_quarantined(spark):
+    from tallyflow.plans import ads
+
+    now = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    # Made-up ad messages for the test.
+    feed = spark.createDataFrame(
+        [(1, "impressions", now, '{"impressionID":"i1","ImpressionTime":"2024-03-01 10:00:00","CampaignName":"C"}'),
+         (2, "clicks", now, '{"clickID":"i1","ClickTime":"2024-03-01 10:05:00"}'),
+         (3, "impressions", now, '{"impressionId":"i2","ImpressionTime":"2024-03-01 10:00:00"}'),
+         (4, "clicks", now, '{"clickID":"i1","ClickTi'),
+         (5, "views", now, '{"x":1}')],
+        "msg_seq bigint, topic string, received_at timestamp, value string",
+    )
+    good, bad = ads.decode_ad_feed(feed)
+    g = {r.msg_seq: (r.ad_id, r.campaign) for r in good.collect()}
+    assert g == {1: ("i1", "C"), 2: ("i1", None), 3: (None, None)}
+    assert {r.msg_seq: r.reason for r in bad.collect()} == {4: "not a JSON object", 5: "unknown topic"}
