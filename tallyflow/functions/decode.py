@@ -48,9 +48,9 @@ def is_json_object(value: Column) -> Column:
     return F.json_object_keys(value).isNotNull()
 
 
-def json_fields(value: Column, schema: str) -> Column:
-    """Struct of the named fields; missing or mistyped fields are null."""
-    return F.from_json(value, schema)
+def decode_json(df: DataFrame, schema: str, col: str = "value") -> DataFrame:
+    """A column of JSON text as typed columns; missing or mistyped fields are null."""
+    return parse_once(df, [], v=F.from_json(F.col(col), schema)).select("v.*")
 
 
 def transaction_columns(j: Column) -> list[Column]:

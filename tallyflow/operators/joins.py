@@ -9,8 +9,6 @@ with the data never has to fit in one executor.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +92,3 @@ def interval_join(
         & (F.col(right_time) <= F.col(left_time) + F.expr(f"INTERVAL {within}"))
     )
     return left.join(right, cond, how)
-
-
-def drop_cols(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_drop_trailing, split_keep_all, strict_bigint
 from tallyflow.operators.aggregates import order_by_measure
-from tallyflow.operators.layout import compact, rebalance
+from tallyflow.operators.layout import compact, rebalance, with_prefix
 from tallyflow.operators.windows import (
     fill_empty_windows,
     first_window_start,
@@ -154,7 +154,7 @@ def sliding_word_counts(
     """Token counts per sliding window; only tokens that occur get a row."""
     t = tokens(lines, lowercase=lowercase, keep=("arrived_at",))
     if prefix is not None:
-        t = t.where(F.col("word").startswith(prefix))
+        t = with_prefix(t, "word", prefix, lowercase=False)
     if drop_empty:
         t = t.where(F.col("word") != "")
     return window_agg(t, "arrived_at", size, slide, ["word"], [F.count(F.lit(1)).alias("count")])
@@ -221,7 +221,7 @@ def sliding_prefix_counts(
     occurrence through the window starting at the feed's last arrival.
     """
     counts = sliding_word_counts(lines, size, slide, lowercase=True, prefix=prefix)
-    words = tokens(lines, lowercase=True, keep=("arrived_at",)).where(F.col("word").startswith(prefix))
+    words = with_prefix(tokens(lines, lowercase=True, keep=("arrived_at",)), "word", prefix, lowercase=False)
     spans = spans_from_first(words, ["word"], "arrived_at", last_arrival_micros(lines), size, slide)
     return fill_empty_windows(counts, spans, ["word"], "count", size, slide)
 

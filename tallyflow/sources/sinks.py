@@ -32,17 +32,6 @@ def read_tuples(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]
     )
 
 
-def write_quarantine(bad: DataFrame, path: str) -> dict[str, int]:
-    """Write rejected rows, each with its ``reason``, and return how many there were.
-
-    The count is gathered as a side metric of the same write.
-    """
-    seen = Observation("quarantine")
-    counted = bad.observe(seen, F.count(F.lit(1)).alias("rejected"))
-    counted.write.mode("overwrite").parquet(path)
-    return {k: int(v) for k, v in seen.get.items()}
-
-
 def quarantine(tagged: DataFrame, path: str, columns: Sequence[str], reason: str = "reason") -> dict[str, int]:
     """Write the rows of ``tagged`` that carry a ``reason`` and report good and bad counts.
 

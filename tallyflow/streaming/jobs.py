@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.joins import enrich
+from tallyflow.operators.layout import with_prefix
 from tallyflow.plans import ads, orders, search, transactions, weather
 from tallyflow.streaming.run import (
     last_emission,
@@ -113,7 +114,9 @@ def start_sliding_prefix_count(feed: DataFrame, out: str, prefix: str = "big",
     can be filled up to the last arrival.
     """
     lines = _search(feed)
-    words = search.tokens(lines, lowercase=True, keep=("arrived_at",)).where(F.col("word").startswith(prefix))
+    words = with_prefix(
+        search.tokens(lines, lowercase=True, keep=("arrived_at",)), "word", prefix, lowercase=False
+    )
     marks = lines.select("arrived_at", F.lit(None).cast("string").alias("word"))
     counts = search.window_agg(
         words.unionByName(marks), "arrived_at", search.SHORT_WINDOW, search.SHORT_SLIDE, ["word"],

@@ -160,12 +160,21 @@ def to_split_log(
     return _trigger(writer, every, available_now).start()
 
 
-def to_console(df: DataFrame, mode: str = "update", rows: int = 20, every: str | None = None) -> StreamingQuery:
+def to_console(
+    df: DataFrame,
+    mode: str = "update",
+    rows: int = 20,
+    every: str | None = None,
+    available_now: bool = False,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
     """Print each micro-batch, for watching a live feed."""
     writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows).option(
         "truncate", False
     )
-    return _trigger(writer, every, False).start()
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _trigger(writer, every, available_now).start()
 
 
 def finish(queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:

@@ -78,3 +78,23 @@ def test_line_stream_from_a_folder(spark):
     counts = lines.select(F.explode(F.split("value", " ")).alias("word")).groupBy("word").count()
     finish([to_batch_log(counts, f"{out}/c", f"{out}/ck", "complete", available_now=True)])
     assert sorted(tuple(r) for r in last_emission(spark, f"{out}/c").collect()) == [("big", 2), ("data", 1)]
+
+
+def test_decode_json_keeps_well_typed_fields(spark):
+    from tallyflow.functions.decode import decode_json
+
+    df = spark.createDataFrame([('{"a": 1, "b": "x"}',), ('{"a": "1", "b": 2}',), ("[1]",)], "value string")
+    got = [tuple(r) for r in decode_json(df, "a INT, b STRING").collect()]
+    assert got == [(1, "x"), (None, "2"), (None, None)]
+
+
+def test_console_sink_prints_a_stream(spark, capfd):
+    from tallyflow.streaming.run import to_console
+
+    folder = tempfile.mkdtemp(prefix="tallyflow-console-")
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("hello\n")
+    q = to_console(stream_lines(spark, folder).select("value"), "append", available_now=True,
+                   checkpoint=tempfile.mkdtemp(prefix="tallyflow-console-ck-"))
+    finish([q])
+    assert q.lastProgress["numInputRows"] == 1
