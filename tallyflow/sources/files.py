@@ -3,17 +3,19 @@
 Dropped files are watched folders that producers add whole files to. As a
 table they are rows of ``(file_path, line_no, modified_at, value)``; as a
 stream they are read one file (or a few) per micro-batch in modification-time
-order, with line numbers recovered from each file's own text.
+order, line by line, with line numbers recovered per micro-batch where a job
+needs them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_drop_trailing
+from tallyflow.operators.joins import broadcast_if_small
 
 DROPPED_LINE_COLUMNS = ("file_path", "line_no", "modified_at", "value")
 
@@ -146,38 +148,49 @@ def stream_dropped_files(
     max_files: int | None = 1,
     archive_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the files dropped into ``folder`` as dropped lines.
-
-    Files are taken oldest first, ``max_files`` per micro-batch. Each file is
-    read whole and cut into lines, so ``line_no`` is its 1-based line number and
-    ``file_path`` is relative to ``folder``. With ``archive_dir`` consumed files
-    are moved there once their batch has committed.
+    """Stream the lines of files dropped into ``folder``.
+
+    Files are taken oldest first, ``max_files`` per micro-batch. Lines are read
+    as plain text, so a large file is split across tasks like any other input.
+    Each row carries ``file_path`` (folder and file name), ``modified_at``,
+    ``block_start`` (the byte offset of the split that read it) and ``value``;
+    ``number_lines`` turns these into 1-based line numbers within a batch.
+    With ``archive_dir`` consumed files are moved there once their batch has
+    committed.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     reader = _archived(reader.option("pathGlobFilter", "[!._]*"), archive_dir)
-    files = reader.load(folder).select(
-        "value",
-        F.col("_metadata.file_path").alias("abs_path"),
+    return reader.load(folder).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        "value",
     )
-    return files_to_lines(files, folder)
-
-
-def files_to_lines(files: DataFrame, folder: str) -> DataFrame:
-    """Cut whole-file rows into numbered lines; a final line break ends the last line."""
-    text = F.regexp_replace(F.col("value"), r"\r\n", "\n")
-    lines = F.split(F.regexp_replace(text, r"\n$", ""), "\n", -1)
-    name = F.regexp_extract(F.col("abs_path"), r"([^/]+/[^/]+)$", 1)
-    exploded = files.select(
-        name.alias("file_path"),
-        "modified_at",
-        F.posexplode(lines).alias("pos", "value"),
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, the 1-based line number of each row within its file.
+
+    ``lines`` must come straight from a file read of whole files (a batch
+    read, or one micro-batch of ``stream_dropped_files``), with no shuffle in
+    between: within a split, rows keep file order and get consecutive ids.
+    A split's first line number is the number of lines in the file's earlier
+    splits, found from one count per split, so no task has to hold a whole
+    file.
+    """
+    with_id = lines.withColumn("_row", F.monotonically_increasing_id())
+    blocks = with_id.groupBy("file_path", "block_start").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
-    return exploded.select(
-        "file_path",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "modified_at",
-        "value",
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = blocks.select(
+        "file_path", "block_start", "_first",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
     )
+    numbered = with_id.join(broadcast_if_small(offsets), ["file_path", "block_start"])
+    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
+    return numbered.select(*[c for c in lines.columns if c != "block_start"], line_no.alias("line_no"))

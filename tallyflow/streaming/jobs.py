@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.operators.joins import enrich
 from tallyflow.operators.layout import with_prefix
 from tallyflow.plans import ads, orders, search, transactions, weather
+from tallyflow.sources.files import number_lines
 from tallyflow.streaming.run import (
     last_emission,
     latest_per_key,
@@ -367,18 +368,20 @@ def _tagged_orders(lines: DataFrame, parse_date: bool) -> DataFrame:
 
 def start_completed_orders(lines: DataFrame, out: str, status: str = "COMPLETE",
                            every: str | None = "30 seconds", available_now: bool = False) -> list[StreamingQuery]:
-    """Records with the given status as JSON files; invalid lines land in ``quarantined=true``."""
+    """Records with the given status as JSON files; invalid lines land in ``quarantined=true``.
+
+    ``lines`` are dropped-file lines as ``stream_dropped_files`` reads them.
+    """
     tagged = _tagged_orders(lines, parse_date=False)
     keep = (F.col("order_status") == status) | F.col("quarantined")
-    rows = tagged.where(keep).select(*orders.JSON_ORDER_FIELDS, "file_path", "line_no", "value", "reason",
-                                     "quarantined")
+    rows = tagged.where(keep).select(*orders.JSON_ORDER_FIELDS, "file_path", "value", "reason", "quarantined")
     return [to_files(rows, f"{out}/orders", _ckpt(out, "orders"), "json", ("quarantined",), every, available_now)]
 
 
 def read_completed_orders(spark: SparkSession, out: str) -> DataFrame:
     schema = (
         "amount DOUBLE, order_customer_id BIGINT, order_date STRING, order_id BIGINT, "
-        "order_status STRING, file_path STRING, line_no INT, value STRING, reason STRING"
+        "order_status STRING, file_path STRING, value STRING, reason STRING"
     )
     rows = spark.read.schema(schema).json(f"{out}/orders")
     return rows.where(~F.col("quarantined").cast("boolean")).select(*orders.JSON_ORDER_FIELDS)
@@ -386,32 +389,39 @@ def read_completed_orders(spark: SparkSession, out: str) -> DataFrame:
 
 def start_order_ingest(lines: DataFrame, out: str, every: str | None = "30 seconds",
                        available_now: bool = False) -> list[StreamingQuery]:
-    """Append every record to a Parquet orders table; invalid lines are a quarantined partition."""
-    tagged = _tagged_orders(lines, parse_date=True)
-    rows = tagged.select("file_path", "line_no", *orders.ORDER_FIELDS, "value", "reason", "quarantined")
-    return [to_files(rows, f"{out}/orders", _ckpt(out, "orders"), "parquet", ("quarantined",), every, available_now)]
+    """Append every record, with its file and line, to a Parquet orders table.
+
+    Lines are numbered within each micro-batch; invalid lines go to a
+    quarantine table with their file and line.
+    """
+    return [to_split_log(
+        lines, f"{out}/orders", f"{out}/quarantine", _ckpt(out, "orders"),
+        good_columns=("file_path", "line_no", *orders.ORDER_FIELDS),
+        bad_columns=("file_path", "line_no", "value", "reason"),
+        every=every, available_now=available_now,
+        transform=lambda batch: orders.tag_order_lines(number_lines(batch), parse_date=True),
+    )]
 
 
 def read_order_ingest(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.parquet(f"{out}/orders")
-    return rows.where(~F.col("quarantined").cast("boolean")).select("file_path", "line_no", *orders.ORDER_FIELDS)
+    return read_log(spark, f"{out}/orders").select("file_path", "line_no", *orders.ORDER_FIELDS)
 
 
 def start_latest_order_status(lines: DataFrame, out: str, every: str | None = "30 seconds",
                               available_now: bool = False) -> list[StreamingQuery]:
     """Upsert each batch's newest record per order id into a keyed table.
 
-    Each batch writes its own best record per order id; the table is the best
-    record per order id over all batches. Since the choice is a maximum,
-    re-reading the same files leaves the table unchanged.
+    Each batch numbers its lines and writes its own best record per order id;
+    the table is the best record per order id over all batches. Since the
+    choice is a maximum, re-reading the same files leaves the table unchanged.
     """
-    good, _ = orders.order_records(lines, parse_date=True)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        best = orders.latest_orders(batch, keep_modified=True)
+        good, _ = orders.order_records(number_lines(batch), parse_date=True)
+        best = orders.latest_orders(good, keep_modified=True)
         best.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
 
-    writer = good.writeStream.foreachBatch(upsert).option("checkpointLocation", _ckpt(out, "changes"))
+    writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", _ckpt(out, "changes"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif every:
@@ -426,7 +436,7 @@ def read_latest_order_status(spark: SparkSession, out: str) -> DataFrame:
 def start_order_status_totals(lines: DataFrame, out: str, every: str | None = "30 seconds",
                               available_now: bool = False) -> list[StreamingQuery]:
     """Records and amount per status, the complete table emitted every batch."""
-    good, _ = orders.order_records(lines, parse_date=False)
+    good = orders.tag_order_lines(lines, parse_date=False).where(F.col("reason").isNull())
     totals = orders.status_totals(good)
     return [to_batch_log(totals, f"{out}/totals", _ckpt(out, "totals"), "complete", every, available_now)]
 

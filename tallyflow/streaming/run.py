@@ -139,22 +139,26 @@ def to_split_log(
     bad_columns: Sequence[str] = (),
     every: str | None = None,
     available_now: bool = False,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Route each micro-batch of tagged rows: good rows to one log, rejected rows to a quarantine log.
 
-    Both writes are per ``batch_id`` and idempotent. The batch is cached while
-    it is written twice, so the source is read once.
+    ``transform`` turns a micro-batch into tagged rows when that needs batch
+    operations (such as numbering lines). Both writes are per ``batch_id``
+    and idempotent. The tagged batch is cached while it is written twice, so
+    the source is read once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        tagged = transform(batch) if transform is not None else batch
+        tagged.persist()
         try:
-            good = batch.where(F.col(reason).isNull()).select(*good_columns)
-            bad = batch.where(F.col(reason).isNotNull()).select(*bad_columns)
+            good = tagged.where(F.col(reason).isNull()).select(*good_columns)
+            bad = tagged.where(F.col(reason).isNotNull()).select(*bad_columns)
             good.write.mode("overwrite").parquet(f"{good_path}/batch_id={batch_id}")
             bad.write.mode("overwrite").parquet(f"{bad_path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            tagged.unpersist()
 
     writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, every, available_now).start()

@@ -98,3 +98,30 @@ def test_console_sink_prints_a_stream(spark, capfd):
                    checkpoint=tempfile.mkdtemp(prefix="tallyflow-console-ck-"))
     finish([q])
     assert q.lastProgress["numInputRows"] == 1
+
+
+def test_line_numbers_across_many_splits_of_one_file(spark):
+    from tallyflow.sources.files import number_lines
+
+    folder = tempfile.mkdtemp(prefix="tallyflow-split-")
+    os.makedirs(os.path.join(folder, "orders"))
+    with open(os.path.join(folder, "orders", "big.json"), "w") as fh:
+        for i in range(1, 3001):
+            fh.write("" if i % 7 == 0 else f'{{"line": {i}}}')
+            fh.write("\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = spark.read.text(os.path.join(folder, "orders")).select(
+            F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            "value",
+        )
+        assert lines.rdd.getNumPartitions() > 5
+        rows = number_lines(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 3000
+    assert all(r.file_path == "orders/big.json" for r in rows)
+    assert sorted(r.line_no for r in rows) == list(range(1, 3001))
+    assert all(r.value == ("" if r.line_no % 7 == 0 else f'{{"line": {r.line_no}}}') for r in rows)

@@ -180,7 +180,7 @@ def test_dropped_files_one_per_batch_with_archive(spark):
     got = sorted((r.order_id, r.amount) for r in jobs.read_completed_orders(spark, out).collect())
     assert got == [(1, 10.0), (3, 2.5)]
     bad = spark.read.json(f"{out}/orders").where(F.col("quarantined").cast("boolean")).collect()
-    assert [(r.file_path, r.line_no) for r in bad] == [("orders/orders-1.json", 2)]
+    assert [(r.file_path, r.value) for r in bad] == [("orders/orders-1.json", '{"order_id":2,"order_sta')]
     archived = [f for _, _, files in os.walk(archive) for f in files if f.endswith(".json")]
     left = [f for f in os.listdir(watched) if f.endswith(".json")]
     # Files move once the batch after theirs has committed, so the last one stays.
