@@ -13,6 +13,7 @@ UTC = dt.timezone.utc
 
 
 def test_age_flag_is_strict_and_null_is_n(spark):
+    # Made-up people for the test.
     df = spark.createDataFrame(
         [(1, "a", 17, "x", 5), (2, "b", 18, "y", 5), (3, "c", 19, None, 5), (4, "d", None, "z", 5)],
         "person_id bigint, name string, age int, city string, connections int",
@@ -109,6 +110,7 @@ def test_campaign_rows_quarantine_reasons(spark):
 
 
 def test_log_levels_untrimmed(spark):
+    # Made-up log lines for the test.
     lines = spark.createDataFrame(
         [("WARN: a",), ("ERROR : b",), ("ERROR : c",), ("error: d",), ("continued line",), ("",)], "value string"
     )
@@ -117,6 +119,7 @@ def test_log_levels_untrimmed(spark):
 
 
 def test_comma_log_groups_and_hours(spark):
+    # Made-up batch-log lines for the test.
     lines = spark.createDataFrame(
         [("logs/b.csv", 1, "WARN,2024-03-01 10:15:00"), ("logs/b.csv", 2, "WARN,2024-03-01 10:59:59,extra"),
          ("logs/b.csv", 3, "WARN,,"), ("logs/b.csv", 4, "ERROR"), ("logs/b.csv", 5, ""),

@@ -45,6 +45,7 @@ def test_level_counts_from_an_in_memory_list(spark):
 
 def test_delimited_fields_by_position(spark):
     folder = tempfile.mkdtemp(prefix="tallyflow-delim-")
+    # Made-up people for the test.
     with open(os.path.join(folder, "people.txt"), "w") as fh:
         fh.write("0::Will::33::385\n1::Jean-Luc::26::2\n")
     fields = [(1, "name", "string"), (2, "age", "int"), (3, "connections", "int")]
