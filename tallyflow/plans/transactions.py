@@ -64,19 +64,29 @@ def late_transactions(txns: DataFrame, delay: str = LATENESS, trigger: str = "10
 
     The stream is cut into micro-batches by arrival time, one per ``trigger``.
     A batch's watermark is the latest transaction time of all earlier batches
-    minus ``delay``; a message whose time is below it is late. Only one row per
-    arrival batch (its latest event time) is ranked in time order, so the
-    sequential step is bounded by the number of batches, not by the messages.
+    minus ``delay``; a message whose time is below it is late.
+
+    The running maximum over batches is a two-level prefix scan: within each
+    UTC day in parallel, and over the one-row-per-day maxima of earlier days,
+    so no step orders more than a day of batches in one task.
     """
     t = micros(trigger)
     timed = txns.where(F.col("transaction_dt").isNotNull()).withColumn(
         "batch_at", floor_time(F.col("received_at"), t)
     )
-    per_batch = timed.groupBy("batch_at").agg(F.max("transaction_dt").alias("batch_max"))
-    before = Window.orderBy("batch_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
+    per_batch = timed.groupBy("batch_at").agg(F.max("transaction_dt").alias("batch_max")).withColumn(
+        "day", utc_day(F.col("batch_at"))
+    )
+    earlier_in_day = Window.partitionBy("day").orderBy("batch_at").rowsBetween(Window.unboundedPreceding, -1)
+    per_batch = per_batch.withColumn("before_in_day", F.max("batch_max").over(earlier_in_day))
+    # One row per day: ordering them in a single window is small.
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_batch.groupBy("day").agg(F.max("batch_max").alias("day_max")).select(
+        "day", F.max("day_max").over(earlier_days).alias("before_day")
+    )
+    marks = per_batch.join(per_day, "day").select(
         "batch_at",
-        (F.max("batch_max").over(before) - F.expr(f"INTERVAL {delay}")).alias("watermark"),
+        (F.greatest("before_in_day", "before_day") - F.expr(f"INTERVAL {delay}")).alias("watermark"),
     )
     late = timed.join(marks, "batch_at").where(F.col("transaction_dt") < F.col("watermark"))
     return late.select(

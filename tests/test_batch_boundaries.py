@@ -261,3 +261,24 @@ def test_ad_messages_with_unknown_topic_or_broken_json_are_quarantined(spark):
     g = {r.msg_seq: (r.ad_id, r.campaign) for r in good.collect()}
     assert g == {1: ("i1", "C"), 2: ("i1", None), 3: (None, None)}
     assert {r.msg_seq: r.reason for r in bad.collect()} == {4: "not a JSON object", 5: "unknown topic"}
+
+
+def test_late_messages_match_a_sequential_watermark_replay(spark, small):
+    from tallyflow.tables import load_table
+
+    txns, _ = transactions.decode_transactions(load_table(spark, small, "txn_messages"))
+    got = {r.msg_seq for r in transactions.late_transactions(txns).collect()}
+    rows = sorted((r.received_at, r.msg_seq, r.transaction_dt) for r in
+                  txns.where(F.col("transaction_dt").isNotNull()).select("received_at", "msg_seq", "transaction_dt").collect())
+    # Plain sequential replay: batches of 10 s of arrival, watermark from earlier batches only.
+    expected, seen_max, batch, batch_max = set(), None, None, None
+    for received, seq, t in rows:
+        b = int(received.timestamp()) // 10
+        if b != batch:
+            if batch_max is not None:
+                seen_max = batch_max if seen_max is None else max(seen_max, batch_max)
+            batch, batch_max = b, None
+        if seen_max is not None and t < seen_max - dt.timedelta(minutes=30):
+            expected.add(seq)
+        batch_max = t if batch_max is None else max(batch_max, t)
+    assert got == expected and len(expected) > 0
