@@ -39,7 +39,7 @@ def exclude_words(
     return df.join(words, F.col(col) == F.col("__stop"), "left_anti")
 
 
-# Buckets each key is spread over when a lookup table is too big to broadcast.
+# Buckets each key is spread over when a streaming lookup join cannot broadcast.
 LOOKUP_SALT = 16
 
 
@@ -49,23 +49,29 @@ def enrich(
     on: str,
     how: str = "left",
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-    salt: int = LOOKUP_SALT,
+    salt: int | None = None,
 ) -> DataFrame:
     """Attach lookup columns to every fact row by an equal key, keeping the key once.
 
-    ``lookup`` holds at most one row per key (a dimension such as cards). When
-    a bounded count proves it small it is broadcast. Otherwise both sides are
-    shuffled on the key plus a salt: each fact row takes a salt from a hash of
-    its own columns and the lookup rows are copied once per salt, so a busy
-    key is spread over ``salt`` tasks instead of one. This also holds for a
-    stream against a static table, where adaptive skew handling does not run.
+    ``lookup`` holds at most one row per key (a dimension such as cards).
+
+    * When a bounded count proves it small, it is broadcast.
+    * Otherwise a batch join is shuffled on the key and adaptive execution
+      splits the partitions of busy keys (``spark.sql.adaptive.skewJoin``).
+    * A streaming ``facts`` gets no adaptive execution, so both sides are
+      shuffled on the key plus a salt: each fact row takes a salt from a hash
+      of its own columns and the lookup rows are copied once per salt, so a
+      busy key is spread over ``salt`` tasks. Pass ``salt`` to force this.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    if has_at_most(lookup, max_broadcast_rows):
+    if salt is None and has_at_most(lookup, max_broadcast_rows):
         return facts.join(F.broadcast(lookup), on=on, how=how)
-    salted_facts = facts.withColumn("__salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salt)).cast("int"))
-    salted_lookup = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    if salt is None and not facts.isStreaming:
+        return facts.join(lookup, on=on, how=how)
+    buckets = salt or LOOKUP_SALT
+    salted_facts = facts.withColumn("__salt", F.pmod(F.xxhash64(*facts.columns), F.lit(buckets)).cast("int"))
+    salted_lookup = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_facts.join(salted_lookup, on=[on, "__salt"], how=how).drop("__salt")
 
 

@@ -220,12 +220,14 @@ def test_lookup_join_broadcast_and_salted_paths_agree(spark):
     )
     cards = spark.createDataFrame([(k, k * 10) for k in range(1, 8)], "card_id bigint, member_id bigint")
     small = sorted((tuple(r) for r in enrich(facts, cards, "card_id").collect()), key=sort_key)
-    salted = enrich(facts, cards, "card_id", max_broadcast_rows=0, salt=4)
+    shuffled = enrich(facts, cards, "card_id", max_broadcast_rows=0)
+    assert sorted((tuple(r) for r in shuffled.collect()), key=sort_key) == small
+    salted = enrich(facts, cards, "card_id", salt=4)
     assert "BroadcastHashJoin" not in salted._sc._jvm.PythonSQLUtils.explainString(
         salted._jdf.queryExecution(), "simple")
     assert sorted((tuple(r) for r in salted.collect()), key=sort_key) == small
     assert len(small) == 202
-    inner = enrich(facts, cards, "card_id", "inner", max_broadcast_rows=0, salt=4).count()
+    inner = enrich(facts, cards, "card_id", "inner", salt=4).count()
     assert inner == 200
 
 
