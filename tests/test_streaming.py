@@ -243,3 +243,34 @@ def test_latest_order_upserts_and_reprocessing_leaves_table_unchanged(spark):
     finish(jobs.start_latest_order_status(stream_dropped_files(spark, watched), out, available_now=True))
     second = sorted((r.order_id, r.order_status, r.line_no) for r in jobs.read_latest_order_status(spark, out).collect())
     assert second == first
+
+
+def test_crash_after_writing_a_batch_is_replayed_without_duplicates(spark):
+    from tallyflow.streaming.run import batch_writer, to_batch_log
+
+    src = search_batches(spark, [[(0, "a b")], [(30, "a c")], [(60, "c")]])
+    out = _folder("out")
+    counts = search.running_word_counts(search.search_lines(feed_of(spark, src, FEED)), out="count")
+    crashed = []
+
+    def crash_once(batch, batch_id):
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated loss after the write, before the commit")
+
+    query = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(batch_writer(f"{out}/counts", extra=crash_once))
+        .option("checkpointLocation", f"{out}/_checkpoints/counts")
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert crashed == [1]
+    restarted = to_batch_log(counts, f"{out}/counts", f"{out}/_checkpoints/counts", "update", available_now=True)
+    finish([restarted])
+    log = sorted((r.batch_id, r.word, r["count"]) for r in read_log(spark, f"{out}/counts").collect())
+    assert log == [(0, "a", 1), (0, "b", 1), (1, "a", 2), (1, "c", 1), (2, "c", 2)]
