@@ -13,6 +13,7 @@ from tallyflow.plans import (
     search,
     stations,
     transactions,
+    weather,
 )
 
 # (job, SQL of its expected result, whether row order is part of the result)
@@ -66,4 +67,8 @@ PAIRS = [
     (orders.order_ingest_job, orders.TYPED_ORDER_RECORDS_SQL, False),
     (orders.latest_order_status_job, orders.LATEST_RECORD_PER_ORDER_SQL, False),
     (orders.order_status_totals_job, orders.STATUS_TOTALS_SQL, False),
+    (weather.weather_to_json_job, weather.WEATHER_RECORDS_SQL, False),
+    (weather.calm_weather_job, weather.CALM_PARTLY_CLOUDY_SQL, False),
+    (weather.weather_daily_summary_job, weather.DAILY_TEMPERATURE_SQL, False),
+    (weather.sliding_temperature_backfill_job, weather.SLIDING_MEAN_TEMPERATURE_SQL, False),
 ]
