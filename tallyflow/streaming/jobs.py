@@ -417,9 +417,14 @@ def start_latest_order_status(lines: DataFrame, out: str, every: str | None = "3
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        good, _ = orders.order_records(number_lines(batch), parse_date=True)
-        best = orders.latest_orders(good, keep_modified=True)
-        best.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        # Numbering reads the batch twice (counts, then rows); read the files once.
+        batch.persist()
+        try:
+            good, _ = orders.order_records(number_lines(batch), parse_date=True)
+            best = orders.latest_orders(good, keep_modified=True)
+            best.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", _ckpt(out, "changes"))
     if available_now:

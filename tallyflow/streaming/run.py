@@ -150,6 +150,9 @@ def to_split_log(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if transform is not None:
+            # The transform may read its input twice (counts, then rows); read the files once.
+            batch.persist()
         tagged = transform(batch) if transform is not None else batch
         tagged.persist()
         try:
@@ -159,6 +162,7 @@ def to_split_log(
             bad.write.mode("overwrite").parquet(f"{bad_path}/batch_id={batch_id}")
         finally:
             tagged.unpersist()
+            batch.unpersist()
 
     writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, every, available_now).start()

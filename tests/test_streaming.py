@@ -274,3 +274,18 @@ def test_crash_after_writing_a_batch_is_replayed_without_duplicates(spark):
     finish([restarted])
     log = sorted((r.batch_id, r.word, r["count"]) for r in read_log(spark, f"{out}/counts").collect())
     assert log == [(0, "a", 1), (0, "b", 1), (1, "a", 2), (1, "c", 1), (2, "c", 2)]
+
+
+def test_state_partitions_apply_to_new_queries_and_are_restored(spark):
+    from tallyflow.streaming.run import state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    src = search_batches(spark, [[(0, "a b")]])
+    out = _folder("out")
+    with state_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        queries = jobs.start_running_word_totals(feed_of(spark, src, FEED), out, available_now=True)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    finish(queries)
+    state = os.path.join(out, "_checkpoints", "totals", "state", "0")
+    assert sorted(p for p in os.listdir(state) if p.isdigit()) == ["0", "1", "2"]
