@@ -35,11 +35,7 @@ def parse_utc(s: Column) -> Column:
 
 def parse_with_offset(s: Column) -> Column:
     """'2024-03-21 23:00:00.000 -0500' read at its offset, as an instant."""
-    t = F.regexp_extract(s, r"^(\S+ \S+) ([+-])(\d{2})(\d{2})$", 1)
-    sign = F.regexp_extract(s, r"^(\S+ \S+) ([+-])(\d{2})(\d{2})$", 2)
-    hh = F.regexp_extract(s, r"^(\S+ \S+) ([+-])(\d{2})(\d{2})$", 3)
-    mm = F.regexp_extract(s, r"^(\S+ \S+) ([+-])(\d{2})(\d{2})$", 4)
-    iso = F.concat(t, sign, hh, F.lit(":"), mm)
+    iso = F.regexp_replace(s, r"^(\S+ \S+) ([+-]\d{2})(\d{2})$", "$1$2:$3")
     return F.when(s.rlike(OFFSET_TIME), iso.try_cast("timestamp"))
 
 
