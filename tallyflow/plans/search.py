@@ -94,8 +94,8 @@ def empty_line_count(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
     )
     observed.write.format("noop").mode("overwrite").save()
-    spark = lines.sparkSession
-    return spark.createDataFrame([(int(seen.get["empty_lines"]),)], "empty_lines bigint")
+    empty = int(seen.get["empty_lines"])
+    return lines.sparkSession.range(1).select(F.lit(empty).cast("bigint").alias("empty_lines"))
 
 
 def relayout(df: DataFrame, spread: int = 20, merge: int = 10) -> DataFrame:

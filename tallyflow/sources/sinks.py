@@ -48,9 +48,9 @@ def quarantine(tagged: DataFrame, path: str, columns: Sequence[str], reason: str
         f"{path}/rows"
     )
     counts = {k: int(v) for k, v in seen.get.items()}
-    tagged.sparkSession.createDataFrame([(counts["good"], counts["bad"])], "good bigint, bad bigint").write.mode(
-        "overwrite"
-    ).json(f"{path}/counts")
+    tagged.sparkSession.range(1).select(
+        F.lit(counts["good"]).cast("bigint").alias("good"), F.lit(counts["bad"]).cast("bigint").alias("bad")
+    ).write.mode("overwrite").json(f"{path}/counts")
     return counts
 
 
