@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_drop_trailing
-from tallyflow.operators.joins import broadcast_if_small
 
 DROPPED_LINE_COLUMNS = ("file_path", "line_no", "modified_at", "value")
 
@@ -191,6 +190,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         "file_path", "block_start", "_first",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
     )
-    numbered = with_id.join(broadcast_if_small(offsets), ["file_path", "block_start"])
+    # One row per input split of this read: bounded by the read's own task count.
+    numbered = with_id.join(F.broadcast(offsets), ["file_path", "block_start"])
     line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
     return numbered.select(*[c for c in lines.columns if c != "block_start"], line_no.alias("line_no"))
