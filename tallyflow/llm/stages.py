@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyflow.tables import run_dir
 
@@ -31,31 +32,26 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 
 def add_text_columns(
     docs: DataFrame,
-    start: Callable[[], Callable[[list[str | None]], list[list]]],
+    start: Callable[[], Callable[..., list]],
     fields: list[T.StructField],
-    text: str = "text",
+    *inputs: str,
 ) -> DataFrame:
     """``docs`` with columns computed from each whole text in Arrow batches.
 
-    ``start`` runs once per task and returns the function that maps a list of
-    texts to one list of values per field. Columns of ``docs`` that have the
-    name of a new field are replaced.
+    ``start`` runs once per task and returns the function that maps one list of
+    values per column of ``inputs`` to one list (or array) per field. Columns
+    of ``docs`` that have the name of a new field are replaced.
     """
-    kept = without(docs, *(f.name for f in fields if f.name != text))
+    kept = without(docs, *(f.name for f in fields))
     schema = T.StructType([*kept.schema.fields, *fields])
-    arrow = [(f.name, T_ARROW[f.dataType.typeName()] if f.dataType.typeName() in T_ARROW else None) for f in fields]
+    new = to_arrow_schema(T.StructType(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            values = compute(batch.column(text).to_pylist())
-            new = [pa.array(v, type=kind) for v, (_, kind) in zip(values, arrow, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *(n for n, _ in arrow)])
+            values = compute(*(batch.column(c).to_pylist() for c in inputs))
+            arrays = [pa.array(v, type=kind) for v, kind in zip(values, new.types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], names=[*batch.schema.names, *new.names])
 
     return kept.mapInArrow(run, schema)
 
-
-T_ARROW = {
-    "long": pa.int64(), "integer": pa.int32(), "double": pa.float64(), "string": pa.string(),
-    "binary": pa.binary(), "boolean": pa.bool_(),
-}
