@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that a classifier is fitted on, at most.
-TRAINING_ROWS = 4_000
+TRAINING_ROWS = 8_000
 
 
 def fold(doc_id: str, folds: int) -> Column:

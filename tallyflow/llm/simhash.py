@@ -87,8 +87,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
         steps = F.array(*(F.lit(s) for s in segments))
         free = F.filter(steps, lambda s: F.expr("1L").bitwiseAND(_shifted(own, s, 1)) == 0)
         up = F.transform(free, lambda s: own.bitwiseOR(_bit(s, F.expr("1L").bitwiseAND(_shifted(own, s, 0)))))
-        cells.append(F.struct(F.lit(part).alias("part"), own.alias("cell")))
-        reached.append(F.transform(F.concat(F.array(own), up), lambda c, part=part: F.struct(F.lit(part).alias("part"), c.alias("cell"))))
+        cells.append(_cell(part)(own))
+        reached.append(F.transform(F.concat(F.array(own), up), _cell(part)))
     homes = counted.select("bits", "counts", F.inline(F.array(*cells)))
     visits = counted.select(F.col("bits").alias("other"), F.col("counts").alias("others"), F.inline(F.concat(*reached)))
     near = F.bit_count(F.col("counts").bitwiseXOR(F.col("others"))) <= max_bits
@@ -99,6 +99,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     )
 
 
+def _cell(part: int) -> Callable[[Column], Column]:
+    return lambda counts: F.struct(F.lit(part).alias("part"), counts.alias("cell"))
+
+
 def _shifted(value: Column, segment: Column, bit: int) -> Column:
     return F.call_function("shiftrightunsigned", value, (segment * 2 + bit).cast("int"))
 

@@ -26,8 +26,8 @@ from tallyflow.tables import load_table
 
 #: Bytes in an n-gram, the spaces around a word included.
 NGRAMS = (3, 4, 5)
-BUCKET_BITS, DIMENSIONS = 17, 8
-STEPS, RATE, DECAY = 80, 0.05, 1e-5
+BUCKET_BITS, DIMENSIONS = 17, 4
+STEPS, RATE, DECAY = 80, 0.07, 1e-5
 #: Factor on the mean of a text's words: a few telling words in a hundred move it by about one vector.
 GAIN = 50
 #: Training documents that a word must occur in to shape the vectors; rarer ones would only be memorised.
