@@ -105,32 +105,36 @@ def randomness(candidates: DataFrame) -> DataFrame:
     products = F.aggregate("_pairs", F.lit(0.0), lambda total, p: total + (p["a"] - middle) * (p["b"] - middle))
     serial = products / (F.sqrt(n - 1) * (kinds * kinds - 1) / 12)
     # Three chances as one: twice the sum of their negative logarithms is chi-squared with six degrees.
-    x = -(F.log(F.when(uniform > 0, _tail(uniform) / 2).otherwise(1 - _tail(uniform) / 2)) + F.log(_tail(runs)) + F.log(_tail(serial)))
+    chances = [F.when(F.col("_uniform") > 0, F.col("_uniform_tail") / 2).otherwise(1 - F.col("_uniform_tail") / 2),
+               F.col("_runs_tail"), F.col("_serial_tail")]
+    tests = ("_uniform", "_runs", "_serial")
     return (
         candidates.withColumn("encoding", encoding).withColumns({"_alphabet": alphabet, "_plain": plain})
-        .withColumn("_symbols", symbols).withColumn("_pairs", pairs).withColumn("_x", x)
+        .withColumn("_symbols", symbols).withColumn("_pairs", pairs)
+        .withColumns(dict(zip(tests, (uniform, runs, serial), strict=True)))
+        .withColumns({f"{test}_tail": _tail(F.col(test)) for test in tests})
+        .withColumn("_x", -sum(map(F.log, chances), F.lit(0.0)))
         .withColumn("chance", F.exp(-F.col("_x")) * (1 + F.col("_x") + F.col("_x") * F.col("_x") / 2))
-        .drop("_alphabet", "_plain", "_symbols", "_pairs", "_x")
+        .drop("_alphabet", "_plain", "_symbols", "_pairs", "_x", *tests, *(f"{test}_tail" for test in tests))
     )
 
 
 def random_strings(candidates: DataFrame) -> DataFrame:
-    """The rows of a stored table of candidates (``value``) that are not shown to be ordinary.
+    """The rows of a table of candidates (``value``) that are not shown to be ordinary.
 
     A candidate is ordinary if its chance, divided by its length over the mean
     length, is so small that of all candidates as unlikely at most
     ``FALSE_SHARE`` can be random. The cut is found from counts of rounded
     chances over all candidates.
     """
-    count, mean = candidates.agg(F.count(F.lit(1)), F.avg(F.length("value"))).first()
-    if not count:
-        return candidates
-    weighed = -F.log10(F.greatest(F.col("chance") / (F.length("value") / mean), F.lit(1e-300)))
+    tested = stored(randomness(candidates), "tested-strings")
+    count, mean = tested.agg(F.count(F.lit(1)), F.avg(F.length("value"))).first()
+    weighed = -F.log10(F.greatest(F.col("chance") / (F.length("value") / F.lit(mean)), F.lit(1e-300)))
     steps = F.greatest(F.lit(0), F.least(F.lit(MOST_STEPS), F.floor(weighed * STEPS))).cast("int")
-    tested = randomness(candidates).withColumn("_steps", steps)
+    tested = tested.withColumn("_steps", steps)
     more = Window.orderBy(F.desc("_steps")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = tested.groupBy("_steps").agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.sum("n").over(more))
-    cut = found.where(F.pow(F.lit(10.0), -F.col("_steps") / STEPS) <= FALSE_SHARE * F.col("n") / count).agg(F.min("_steps")).first()[0]
+    cut = found.where(F.pow(F.lit(10.0), -F.col("_steps") / STEPS) <= FALSE_SHARE * F.col("n") / F.lit(count)).agg(F.min("_steps")).first()[0]
     return tested.where(F.col("_steps") < (MOST_STEPS + 1 if cut is None else cut)).drop("_steps")
 
 
