@@ -18,6 +18,8 @@ from tallyflow.tables import load_table
 SHINGLE_WORDS, KEPT_BITS = 5, 2
 #: Quantiles of the ids that neighbours are looked up between, and documents of one window.
 QUANTILES, WINDOW_ROWS = 256, 4_000
+#: Windows whose first ids (16 bytes each) are broadcast; more are joined by a shuffle.
+BROADCAST_WINDOWS = 500_000
 
 
 def sketch(text: Column) -> Column:
@@ -96,7 +98,8 @@ def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id") -> Da
                    F.max("_window").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         .alias("_visited"),
     )
-    visits = placed.join(firsts, "_window").where(F.col(doc_id).eqNullSafe(F.col("_first")))
+    few = (QUANTILES + 1) * steps <= BROADCAST_WINDOWS
+    visits = placed.join(F.broadcast(firsts) if few else firsts, "_window").where(F.col(doc_id).eqNullSafe(F.col("_first")))
     both = placed.withColumn("_visit", F.lit(False)).unionByName(
         visits.drop("_window", "_first").withColumnRenamed("_visited", "_window").withColumn("_visit", F.lit(True)))
     order = Window.partitionBy("_window").orderBy("_visit", doc_id, *columns)
