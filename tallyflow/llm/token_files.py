@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.tokens import REMEMBERED, ChunkedTokenizer, read_tokenizer
+from tallyflow.llm.tokens import ChunkedTokenizer, read_tokenizer
 from tallyflow.tables import load_table, run_dir
 
 BLOCK = 256
@@ -54,7 +54,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if count > 1:
             np.maximum(widest[:, : row - count + 1], narrow[:, count - 1 :], out=widest[:, : row - count + 1])
         for selector in np.flatnonzero(COUNTS[:ESCAPE] == count):
-            choice[widest < selector] = selector
+            np.minimum(choice, ESCAPE - (ESCAPE - np.uint8(selector)) * (widest < selector), out=choice)
     # One word of every block per turn, until all blocks are through.
     choice, table = choice.ravel(), table.ravel()
     at, turns = np.arange(blocks) * row, []
@@ -123,10 +123,7 @@ class Encoder(ChunkedTokenizer):
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a missing text has none."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [self.chunks(t or "") for t in texts]
-        self.learn({c for chunks in split if chunks for c in chunks if c not in self.known})
+        split = self.prepare(texts)
         return [
             b"".join(map(self.known.__getitem__, chunks)) if chunks is not None
             else np.array(self.encode(text or ""), "<u4").tobytes()

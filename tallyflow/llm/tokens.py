@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 from tallyflow.llm.stages import add_text_columns
 from tallyflow.tables import load_table
 
-#: Chunks whose counts a worker remembers; beyond that it starts over.
-REMEMBERED = 1_000_000
+#: Chunks that a worker remembers, and bytes from which one is forgotten first.
+REMEMBERED, LONG_CHUNK = 1_200_000, 9
 _CLOSING = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Tokens that fit a training sequence.
 SEQUENCE_TOKENS = 2048
@@ -42,7 +42,7 @@ class ChunkedTokenizer:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunked = self.encode("x y\n\tz") == self.encode("x") + self.encode("y") + self.encode("z")
         self.lowered = self.encode("ABCXYZ") == self.encode("abcxyz")
         self.trimmed = self.chunked and all(self.encode(w + "!,") == self.encode(w) + self.encode("!,") for w in ("ab", "7", "\u00e9"))
@@ -52,12 +52,28 @@ class ChunkedTokenizer:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def chunks(self, text: str) -> list[bytes] | None:
-        """The text's chunks, or None if only the library may tokenize it."""
-        if not self.chunked or any(s in text.lower() for s in self.special):
+        """The text's chunks, or None if they may not be tokenized apart."""
+        if not self.chunked or self.has_special(text):
             return None
         data = text.encode("utf-8", "surrogatepass")
         return (data.lower() if self.lowered else data).split()
 
+    def has_special(self, text: str) -> bool:
+        data = text.encode("utf-8", "surrogatepass").lower()
+        return any(s in data for s in self.special)
+
+    def prepare(self, texts: list[str | None]) -> list[list[bytes] | None]:
+        """The chunks of each text, all of them known from here on.
+
+        If too many are known, the long ones go, which seldom recur.
+        """
+        if len(self.known) > REMEMBERED:
+            short = {chunk: value for chunk, value in self.known.items() if len(chunk) < LONG_CHUNK}
+            self.known = short if len(short) < REMEMBERED // 2 else {}
+        split = [self.chunks(t or "") for t in texts]
+        self.learn(set().union(*filter(None, split)).difference(self.known))
+        return split
+
     def tokenize(self, chunks: list[bytes]) -> list:
         """What is to be remembered of each chunk; that of a longer one is the sum of its parts."""
         raise NotImplementedError
@@ -145,17 +161,14 @@ class TokenCounter(ChunkedTokenizer):
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Number of tokens of each text; a missing one has none."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [self.chunks(t or "") for t in texts]
-        self.learn({c for chunks in split if chunks for c in chunks if c not in self.known})
+        split = self.prepare(texts)
         return [
             sum(map(self.known.__getitem__, chunks)) if chunks is not None else self._whole(text or "")
             for text, chunks in zip(texts, split, strict=True)
         ]
 
     def _whole(self, text: str) -> int:
-        if any(s in text.lower() for s in self.special):
+        if self.has_special(text):
             return len(self.encode(text))
         return int(self.merge(self.pieces(text)).sum())
 
