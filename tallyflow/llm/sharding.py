@@ -22,8 +22,9 @@ from tallyflow.tables import load_table
 
 #: Groups that are differenced at once, in a task or at the end.
 BLOCK = 16_384
-#: Bundles that a block is cut into, and light groups that it leaves loose for the last bytes.
-BUNDLES, LOOSE = 64, 16
+#: Bundles that a block is cut into: one for each of its lightest groups, small ones from
+#: the next LIGHT_SHARE-th of them, and large ones. The smaller ones even out the larger.
+LOOSE, SMALL, LARGE, LIGHT_SHARE = 16, 64, 432, 32
 #: Rows that one task numbers within a shard.
 SLICE_ROWS = 20_000
 
@@ -71,9 +72,12 @@ def _bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def cut(items: pd.DataFrame) -> pd.DataFrame:
         items = items.sort_values(["size", "item"], ignore_index=True)
-        loose = list(range(BUNDLES, BUNDLES + min(LOOSE, len(items))))
-        parts = loose + difference(items["size"][len(loose) :].tolist(), BUNDLES)
-        return pd.DataFrame({"item": items["item"], "bundle": [base + (blocks << 8) + p for p in parts]})
+        sizes = items["size"].tolist()
+        light = LOOSE + len(sizes) // LIGHT_SHARE
+        parts = list(range(min(LOOSE, len(sizes))))
+        parts += [LOOSE + p for p in difference(sizes[LOOSE:light], SMALL)]
+        parts += [LOOSE + SMALL + p for p in difference(sizes[light:], LARGE)]
+        return pd.DataFrame({"item": items["item"], "bundle": [base + (blocks << 10) + p for p in parts]})
 
     held: list[pd.DataFrame] = []
     for frame in frames:
@@ -89,12 +93,14 @@ def _bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _balanced(items: DataFrame, shards: int) -> DataFrame:
     """``item, shard`` for a stored table of ``item, size``."""
     spark = items.sparkSession
-    if items.count() <= BLOCK:
+    count = items.count()
+    if count <= BLOCK:
         rows = sorted((r.size, r.item) for r in items.collect())
         parts = difference([size for size, _ in rows], shards)
         found = [(item, part) for (_, item), part in zip(rows, parts, strict=True)]
         return F.broadcast(spark.createDataFrame(found, "item LONG, shard INT"))
-    bundled = stored(items.mapInPandas(_bundle, "item LONG, bundle LONG"), "bundles")
+    # Tasks of a whole block each, so that every level leaves far fewer bundles than it was given.
+    bundled = stored(items.coalesce(count // BLOCK).mapInPandas(_bundle, "item LONG, bundle LONG"), "bundles")
     sums = bundled.join(items, "item").groupBy(F.col("bundle").alias("item")).agg(F.sum("size").alias("size"))
     placed = _balanced(stored(sums, "bundle-sizes"), shards).withColumnRenamed("item", "bundle")
     return bundled.join(placed, "bundle").select("item", "shard")

@@ -98,12 +98,10 @@ class ToxicityModel:
     def fit(cls, texts: list[str | None], labels: np.ndarray, seed: int = 5) -> ToxicityModel:
         """Train on texts labelled 0 or 1. Without both labels every text scores 0."""
         ids: dict[bytes, int] = {}
-        bags = [np.array([ids.setdefault(w, len(ids)) for w in words_of(t)], np.int64) for t in texts]
-        sizes = np.array([len(bag) for bag in bags])
-        pairs, counts = np.unique(
-            np.repeat(np.arange(len(bags)), sizes) * len(ids) + np.concatenate([*bags, np.zeros(0, np.int64)]), return_counts=True
-        )
-        row, word = np.divmod(pairs, max(1, len(ids)))
+        bags = [np.unique(np.array([ids.setdefault(w, len(ids)) for w in words_of(t)], np.int64), return_counts=True) for t in texts]
+        sizes = np.array([counts.sum() for _, counts in bags], np.int64)
+        row = np.repeat(np.arange(len(bags)), [len(found) for found, _ in bags])
+        word, counts = (np.concatenate([bag[k] for bag in bags] + [np.zeros(0, np.int64)]) for k in (0, 1))
         known = np.bincount(word, minlength=len(ids)) >= LEAST_DOCUMENTS
         if len(set(labels.tolist())) < 2 or not known.any():
             return cls(np.zeros(1 << BUCKET_BITS), -30.0)
