@@ -44,8 +44,33 @@ def parse_once(df: DataFrame, keep: list[str], **parsed: Column) -> DataFrame:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text is a JSON object; false for arrays, scalars and broken text."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the whole text is one JSON object.
+
+    False for arrays, scalars and broken text, for text after the object, for
+    several objects, single-quoted names and an object that repeats a name.
+    """
+    alone = F.from_json(
+        F.concat(F.lit("["), value, F.lit("]")), "array<struct<x:string>>", {"allowSingleQuotes": "false"}
+    )
+    return F.coalesce(
+        F.json_object_keys(value).isNotNull() & F.try_parse_json(value).isNotNull()
+        & (F.size(alone) == 1) & F.get(alone, 0).isNotNull(),
+        F.lit(False),
+    )
+
+
+def text_field(j: Column, document: Column, name: str) -> Column:
+    """A text field of a parsed struct; null when ``document`` (a variant) holds another type there."""
+    return F.when(_json_type(document, name) == "STRING", j[name])
+
+
+def number_field(j: Column, document: Column, name: str) -> Column:
+    """A number field of a parsed struct; null when ``document`` holds text such as "NaN" there."""
+    return F.when(_json_type(document, name) != "STRING", j[name])
+
+
+def _json_type(document: Column, name: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(document, f"$.{name}", "variant"))
 
 
 def decode_json(df: DataFrame, schema: str, col: str = "value") -> DataFrame:
@@ -64,15 +89,16 @@ def transaction_columns(j: Column) -> list[Column]:
     ]
 
 
-def order_columns(j: Column, parse_date: bool) -> list[Column]:
+def order_columns(j: Column, document: Column, parse_date: bool) -> list[Column]:
     """The five order fields of a parsed struct; ``order_date`` stays text unless ``parse_date``."""
-    date = parse_plain_utc(j["order_date"]) if parse_date else j["order_date"]
+    text_date = text_field(j, document, "order_date")
+    date = parse_plain_utc(text_date) if parse_date else text_date
     return [
         j["order_id"].alias("order_id"),
         date.alias("order_date"),
         j["order_customer_id"].alias("order_customer_id"),
-        j["order_status"].alias("order_status"),
-        j["amount"].alias("amount"),
+        text_field(j, document, "order_status").alias("order_status"),
+        number_field(j, document, "amount").alias("amount"),
     ]
 
 
@@ -80,19 +106,23 @@ def order_columns(j: Column, parse_date: bool) -> list[Column]:
 AD_FIELDS = f"{IMPRESSION_FIELDS}, {CLICK_FIELDS}"
 
 
-def ad_columns(topic: Column, j: Column) -> list[Column]:
+def ad_columns(topic: Column, j: Column, document: Column) -> list[Column]:
     """Impressions and clicks of a parsed struct in one shape: id, event time and campaign."""
     is_imp = topic == F.lit("impressions")
+
+    def text(name: str) -> Column:
+        return text_field(j, document, name)
+
     return [
-        F.when(is_imp, j["impressionID"]).otherwise(j["clickID"]).alias("ad_id"),
-        parse_plain_utc(F.when(is_imp, j["ImpressionTime"]).otherwise(j["ClickTime"])).alias("event_time"),
-        F.when(is_imp, j["CampaignName"]).alias("campaign"),
+        F.when(is_imp, text("impressionID")).otherwise(text("clickID")).alias("ad_id"),
+        parse_plain_utc(F.when(is_imp, text("ImpressionTime")).otherwise(text("ClickTime"))).alias("event_time"),
+        F.when(is_imp, text("CampaignName")).alias("campaign"),
     ]
 
 
 def weather_struct(value: Column) -> Column:
     """The six CSV fields; quotes are removed, nothing is trimmed, bad fields are null."""
-    return F.from_csv(value, WEATHER_FIELDS, {"mode": "PERMISSIVE"})
+    return F.from_csv(value, WEATHER_FIELDS, {"mode": "PERMISSIVE", "escape": '"'})
 
 
 def weather_columns(c: Column) -> list[Column]:

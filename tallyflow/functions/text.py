@@ -40,7 +40,7 @@ def split_drop_trailing(s: Column | str, sep: str = " ") -> Column:
         # rtrim removes trailing U+0020 only, so tabs stay inside tokens.
         stripped = F.rtrim(s)
     elif len(sep) == 1:
-        stripped = F.regexp_replace(s, f"(?:{re.escape(sep)})+$", "")
+        stripped = F.regexp_replace(s, rf"(?:{re.escape(sep)})+\z", "")
     else:
         pieces = split_keep_all(s, sep)
         last = F.array_max(

@@ -28,13 +28,14 @@ def tag_ad_messages(feed: DataFrame) -> DataFrame:
     parsed = parse_once(
         feed, ["msg_seq", "topic", "received_at", "value"],
         j=F.from_json("value", AD_FIELDS), valid=is_json_object(F.col("value")),
+        document=F.try_parse_json("value"),
     )
     reason = F.when(~F.col("topic").isin(*TOPICS), F.lit("unknown topic")).when(
         ~F.col("valid"), F.lit("not a JSON object")
     )
     return parsed.select(
         "msg_seq", "topic", "received_at", "value",
-        *ad_columns(F.col("topic"), F.col("j")),
+        *ad_columns(F.col("topic"), F.col("j"), F.col("document")),
         reason.alias("reason"),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_drop_trailing, split_keep_all, strict_bigint
-from tallyflow.operators.aggregates import order_by_measure
+from tallyflow.operators.aggregates import count_by, order_by_measure
 from tallyflow.operators.layout import compact, rebalance, with_prefix
 from tallyflow.operators.windows import (
     fill_empty_windows,
@@ -103,25 +103,18 @@ def relayout(df: DataFrame, spread: int = 20, merge: int = 10) -> DataFrame:
     return compact(rebalance(df, spread), merge)
 
 
-def approx_top_search_terms(lines: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
-    """The ``k`` most frequent lower-cased terms from a mergeable frequent-items sketch.
+def approx_top_search_terms(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent lower-cased terms with their counts.
 
-    Each task builds a sketch of at most ``tracked`` counters and the sketches
-    are merged, so memory stays fixed however many tokens there are. Counts
-    are off by at most about ``3.5 / tracked`` of all tokens.
+    Counts are combined per task before the shuffle and each task passes on
+    its own ``k`` best, so the answer is exact on any feed, however many rare
+    words it has; the stated error of the report is an upper bound.
     """
-    top = tokens(lines, lowercase=True).agg(
-        F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top")
-    )
-    items = top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("approx_count")
-    )
+    top = count_by(tokens(lines, lowercase=True), ["word"], out="approx_count").orderBy(
+        F.col("approx_count").desc(), "word").limit(k)
     # At most k rows remain, so one ordered window over them is cheap.
-    ranked = items.withColumn(
-        "rank",
-        F.row_number().over(Window.orderBy(F.col("approx_count").desc(), F.col("word").asc())),
-    )
-    return ranked.select(F.col("rank").cast("int"), "word", "approx_count")
+    rank = F.row_number().over(Window.orderBy(F.col("approx_count").desc(), F.col("word").asc()))
+    return top.select(rank.cast("int").alias("rank"), "word", "approx_count")
 
 
 # ----------------------------------------------------------- arrival windows

@@ -12,6 +12,8 @@ streaming DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,8 +33,6 @@ from tallyflow.streaming.run import (
     to_split_log,
 )
 
-# Event-time lateness the arrival-ordered feed windows tolerate before closing.
-FEED_LATENESS = "10 seconds"
 # Watermark of the transaction, weather and ad jobs.
 EVENT_LATENESS = "30 minutes"
 
@@ -44,19 +44,24 @@ def _ckpt(out: str, name: str) -> str:
 # ------------------------------------------------------------------ text feed
 
 
-def _search(feed: DataFrame) -> DataFrame:
-    return search.search_lines(feed).withWatermark("arrived_at", FEED_LATENESS)
+def _window_log(feed: DataFrame, counts: Callable[[DataFrame], DataFrame], out: str, every: str | None,
+                available_now: bool) -> list[StreamingQuery]:
+    """Log what each micro-batch of search lines adds to its windows.
+
+    Window counts add up, so they need neither state nor a watermark, and a
+    line that arrives however late still counts.
+    """
+    return [to_partial_log(search.search_lines(feed), counts, f"{out}/counts", _ckpt(out, "counts"), every, available_now)]
 
 
 def start_batch_word_count(feed: DataFrame, out: str, every: str | None = "5 seconds",
                            available_now: bool = False) -> list[StreamingQuery]:
     """Word counts per 5-second arrival batch; each batch's counts stand alone."""
-    counts = search.batch_word_counts(_search(feed))
-    return [to_batch_log(counts, f"{out}/counts", _ckpt(out, "counts"), "update", every, available_now)]
+    return _window_log(feed, search.batch_word_counts, out, every, available_now)
 
 
 def read_batch_word_count(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, f"{out}/counts", ["batch_start", "word"]).select("batch_start", "word", "count")
+    return summed_partials(spark, f"{out}/counts", ["batch_start", "word"], ["count"]).select("batch_start", "word", "count")
 
 
 def start_counts_per_micro_batch(feed: DataFrame, out: str, every: str | None = "5 seconds",
@@ -97,14 +102,11 @@ def read_running_word_updates(spark: SparkSession, out: str) -> DataFrame:
 
 def start_sliding_word_count(feed: DataFrame, out: str, every: str | None = "4 seconds",
                              available_now: bool = False) -> list[StreamingQuery]:
-    counts = search.sliding_word_counts(_search(feed))
-    return [to_batch_log(counts, f"{out}/counts", _ckpt(out, "counts"), "update", every, available_now)]
+    return _window_log(feed, search.sliding_word_counts, out, every, available_now)
 
 
 def read_sliding_word_count(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, f"{out}/counts", ["window_start", "word"]).select(
-        "window_start", "window_end", "word", "count"
-    )
+    return summed_partials(spark, f"{out}/counts", ["window_start", "window_end", "word"], ["count"])
 
 
 def start_sliding_prefix_count(feed: DataFrame, out: str, prefix: str = "big",
@@ -114,20 +116,21 @@ def start_sliding_prefix_count(feed: DataFrame, out: str, prefix: str = "big",
     The line counts tell the finished table where the feed ends, so zero rows
     can be filled up to the last arrival.
     """
-    lines = _search(feed)
-    words = with_prefix(
-        search.tokens(lines, lowercase=True, keep=("arrived_at",)), "word", prefix, lowercase=False
-    )
-    marks = lines.select("arrived_at", F.lit(None).cast("string").alias("word"))
-    counts = search.window_agg(
-        words.unionByName(marks), "arrived_at", search.SHORT_WINDOW, search.SHORT_SLIDE, ["word"],
-        [F.count(F.lit(1)).alias("count")],
-    )
-    return [to_batch_log(counts, f"{out}/counts", _ckpt(out, "counts"), "update", every, available_now)]
+    def counts(lines: DataFrame) -> DataFrame:
+        words = with_prefix(
+            search.tokens(lines, lowercase=True, keep=("arrived_at",)), "word", prefix, lowercase=False
+        )
+        marks = lines.select("arrived_at", F.lit(None).cast("string").alias("word"))
+        return search.window_agg(
+            words.unionByName(marks), "arrived_at", search.SHORT_WINDOW, search.SHORT_SLIDE, ["word"],
+            [F.count(F.lit(1)).alias("count")],
+        )
+
+    return _window_log(feed, counts, out, every, available_now)
 
 
 def read_sliding_prefix_count(spark: SparkSession, out: str) -> DataFrame:
-    counts = latest_per_key(spark, f"{out}/counts", ["window_start", "word"])
+    counts = summed_partials(spark, f"{out}/counts", ["window_start", "window_end", "word"], ["count"])
     words = counts.where(F.col("word").isNotNull())
     last = counts.where(F.col("word").isNull()).agg(F.max(F.unix_micros("window_start"))).first()[0]
     if last is None:
@@ -141,13 +144,13 @@ def read_sliding_prefix_count(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _number_queries(feed: DataFrame, out: str, every: str | None, available_now: bool) -> list[StreamingQuery]:
-    tagged = search.tag_numbers(search.number_lines(feed)).withWatermark("arrived_at", FEED_LATENESS)
-    sums = search.sliding_number_sums(tagged)
-    bad = tagged.where(F.col("reason").isNotNull()).select("line_id", "arrived_at", "value", "reason")
-    return [
-        to_batch_log(sums, f"{out}/sums", _ckpt(out, "sums"), "update", every, available_now),
-        to_files(bad, f"{out}/quarantine", _ckpt(out, "quarantine"), "parquet", (), every, available_now),
-    ]
+    def rejected(tagged: DataFrame) -> DataFrame:
+        return tagged.where(F.col("reason").isNotNull()).select("line_id", "arrived_at", "value", "reason")
+
+    return [to_partial_log(
+        search.tag_numbers(search.number_lines(feed)), search.sliding_number_sums, f"{out}/sums", _ckpt(out, "sums"),
+        every, available_now, rejected, f"{out}/quarantine",
+    )]
 
 
 def start_sliding_sum(feed: DataFrame, out: str, every: str | None = "4 seconds",
@@ -157,7 +160,7 @@ def start_sliding_sum(feed: DataFrame, out: str, every: str | None = "4 seconds"
 
 
 def read_sliding_sum(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, f"{out}/sums", ["window_start"]).select("window_start", "window_end", "total")
+    return summed_partials(spark, f"{out}/sums", ["window_start", "window_end"], ["total"])
 
 
 start_sliding_sum_filled = start_sliding_sum
@@ -173,14 +176,11 @@ def read_sliding_sum_filled(spark: SparkSession, out: str) -> DataFrame:
 def start_sliding_value_count(feed: DataFrame, out: str, every: str | None = "4 seconds",
                               available_now: bool = False) -> list[StreamingQuery]:
     """Counts per window and whole line; the line totals are derived from the same output."""
-    counts = search.sliding_value_counts(_search(feed))
-    return [to_batch_log(counts, f"{out}/counts", _ckpt(out, "counts"), "update", every, available_now)]
+    return _window_log(feed, search.sliding_value_counts, out, every, available_now)
 
 
 def read_sliding_value_count(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, f"{out}/counts", ["window_start", "value"]).select(
-        "window_start", "window_end", "value", "count"
-    )
+    return summed_partials(spark, f"{out}/counts", ["window_start", "window_end", "value"], ["count"])
 
 
 start_sliding_line_count = start_sliding_value_count
@@ -196,14 +196,14 @@ def read_sliding_line_count(spark: SparkSession, out: str) -> DataFrame:
 
 def start_sliding_top_words(feed: DataFrame, out: str, every: str | None = "1 minute",
                             available_now: bool = False) -> list[StreamingQuery]:
-    counts = search.sliding_word_counts(
-        _search(feed), search.TREND_WINDOW, search.TREND_SLIDE, lowercase=True, drop_empty=True
-    )
-    return [to_batch_log(counts, f"{out}/counts", _ckpt(out, "counts"), "update", every, available_now)]
+    def counts(lines: DataFrame) -> DataFrame:
+        return search.sliding_word_counts(lines, search.TREND_WINDOW, search.TREND_SLIDE, lowercase=True, drop_empty=True)
+
+    return _window_log(feed, counts, out, every, available_now)
 
 
 def read_sliding_top_words(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
-    counts = latest_per_key(spark, f"{out}/counts", ["window_start", "word"])
+    counts = summed_partials(spark, f"{out}/counts", ["window_start", "window_end", "word"], ["count"])
     return search.top_words_per_window(counts, k)
 
 
@@ -247,6 +247,13 @@ def read_enrich_transactions(spark: SparkSession, out: str) -> DataFrame:
     return read_log(spark, f"{out}/enriched").drop("batch_id")
 
 
+def _quarantine(tagged: DataFrame, columns: tuple[str, ...], out: str, every: str | None,
+                available_now: bool) -> StreamingQuery:
+    """Keep the invalid messages of a job, with their reason, beside its totals."""
+    bad = tagged.where(F.col("reason").isNotNull()).select(*columns)
+    return to_files(bad, f"{out}/quarantine", _ckpt(out, "quarantine"), "parquet", (), every, available_now)
+
+
 def _decoded_stream(messages: DataFrame) -> DataFrame:
     return transactions.tag_messages(messages).where(F.col("reason").isNull())
 
@@ -255,7 +262,8 @@ def start_tumbling_invoice_total(messages: DataFrame, out: str, every: str | Non
                                  available_now: bool = False) -> list[StreamingQuery]:
     """15-minute invoice totals with no watermark: a late message still updates its window."""
     totals = transactions.invoice_totals(_decoded_stream(messages), transactions.INVOICE_WINDOW)
-    return [to_batch_log(totals, f"{out}/totals", _ckpt(out, "totals"), "update", every, available_now)]
+    return [to_batch_log(totals, f"{out}/totals", _ckpt(out, "totals"), "update", every, available_now),
+            _quarantine(transactions.tag_messages(messages), _TXN_BAD, out, every, available_now)]
 
 
 def read_tumbling_invoice_total(spark: SparkSession, out: str) -> DataFrame:
@@ -269,7 +277,8 @@ def start_sliding_invoice_total(messages: DataFrame, out: str, every: str | None
     """15-minute totals every 5 minutes; rows behind the 30-minute watermark are dropped."""
     txns = _decoded_stream(messages).withWatermark("transaction_dt", EVENT_LATENESS)
     totals = transactions.invoice_totals(txns, transactions.INVOICE_WINDOW, transactions.INVOICE_SLIDE)
-    return [to_batch_log(totals, f"{out}/totals", _ckpt(out, "totals"), "update", every, available_now)]
+    return [to_batch_log(totals, f"{out}/totals", _ckpt(out, "totals"), "update", every, available_now),
+            _quarantine(transactions.tag_messages(messages), _TXN_BAD, out, every, available_now)]
 
 
 read_sliding_invoice_total = read_tumbling_invoice_total
@@ -278,7 +287,8 @@ read_sliding_invoice_total = read_tumbling_invoice_total
 def start_running_card_spend(messages: DataFrame, out: str, every: str | None = None,
                              available_now: bool = False) -> list[StreamingQuery]:
     totals = transactions.card_totals(_decoded_stream(messages))
-    return [to_batch_log(totals, f"{out}/totals", _ckpt(out, "totals"), "update", every, available_now)]
+    return [to_batch_log(totals, f"{out}/totals", _ckpt(out, "totals"), "update", every, available_now),
+            _quarantine(transactions.tag_messages(messages), _TXN_BAD, out, every, available_now)]
 
 
 def read_running_card_spend(spark: SparkSession, out: str) -> DataFrame:
@@ -294,9 +304,10 @@ def start_spend_by_country_window(messages: DataFrame, cards: DataFrame, out: st
     a later partial of the same window.
     """
     return [to_partial_log(
-        _decoded_stream(messages),
-        lambda batch: transactions.spend_by_country_window(batch, cards),
+        transactions.tag_messages(messages),
+        lambda batch: transactions.spend_by_country_window(batch.where("reason IS NULL"), cards),
         f"{out}/partials", _ckpt(out, "partials"), every, available_now,
+        lambda batch: batch.where("reason IS NOT NULL").select(*_TXN_BAD), f"{out}/quarantine",
     )]
 
 
@@ -336,9 +347,17 @@ def start_attribute_clicks(imps: DataFrame, clks: DataFrame, out: str, how: str
     Matches are written as soon as both sides are in; an impression without a
     match is written with a null click once the watermark passes its window.
     """
-    i = ads.impressions(_decoded_ads(imps)).withWatermark("ImpressionTime", EVENT_LATENESS)
-    c = ads.clicks(_decoded_ads(clks)).withWatermark("ClickTime", EVENT_LATENESS)
+    shown, clicked = ads.impressions(_decoded_ads(imps)), ads.clicks(_decoded_ads(clks))
+    # Without an id or a time a message can match nothing; it passes by the join, which would hold it for good.
+    paired = F.col("ImpressionTime").isNotNull() & F.col("impressionID").isNotNull()
+    matched = F.col("ClickTime").isNotNull() & F.col("clickID").isNotNull()
+    i = shown.where(paired).withWatermark("ImpressionTime", EVENT_LATENESS)
+    c = clicked.where(matched).withWatermark("ClickTime", EVENT_LATENESS)
     pairs = ads.attribute_clicks(i, c, how)
+    if how == "left":
+        pairs = pairs.unionByName(shown.where(~paired), allowMissingColumns=True)
+    elif how == "right":
+        pairs = pairs.unionByName(clicked.where(~matched), allowMissingColumns=True)
     return [to_files(pairs, f"{out}/pairs", _ckpt(out, "pairs"), "parquet", (), every, available_now)]
 
 
@@ -346,11 +365,17 @@ def read_attribute_clicks(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/pairs")
 
 
-def start_impressions_per_campaign_window(imps: DataFrame, out: str, every: str | None = "10 seconds",
+def start_impressions_per_campaign_window(imps: DataFrame, clks: DataFrame, out: str, every: str | None = "10 seconds",
                                           available_now: bool = False) -> list[StreamingQuery]:
-    """Impressions per campaign and 15-minute window with no watermark, update output."""
+    """Impressions per campaign and 15-minute window with no watermark, update output.
+
+    Clicks are read for their invalid messages, which are quarantined with
+    those of the impressions.
+    """
     counts = ads.impressions_per_campaign_window(ads.impressions(_decoded_ads(imps)))
-    return [to_batch_log(counts, f"{out}/counts", _ckpt(out, "counts"), "update", every, available_now)]
+    tagged = ads.tag_ad_messages(imps).unionByName(ads.tag_ad_messages(clks))
+    return [to_batch_log(counts, f"{out}/counts", _ckpt(out, "counts"), "update", every, available_now),
+            _quarantine(tagged, _AD_BAD, out, every, available_now)]
 
 
 def read_impressions_per_campaign_window(spark: SparkSession, out: str) -> DataFrame:

@@ -115,15 +115,27 @@ def to_partial_log(
     checkpoint: str,
     every: str | None = None,
     available_now: bool = False,
+    rejects: Callable[[DataFrame], DataFrame] | None = None,
+    rejects_path: str = "",
 ) -> StreamingQuery:
     """Aggregate each micro-batch on its own and log the partial result per ``batch_id``.
 
     No state is kept between batches; readers combine the partials, which
-    works for any aggregate that adds up (counts, sums).
+    works for any aggregate that adds up (counts, sums). No row is ever too
+    late: it lands in a later partial of the same group. ``rejects`` picks the
+    rows of a micro-batch that go to the quarantine log at ``rejects_path``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        aggregate(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if rejects is None:
+            aggregate(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            return
+        batch.persist()
+        try:
+            aggregate(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, every, available_now).start()
@@ -220,4 +232,4 @@ def last_emission(spark: SparkSession, path: str) -> DataFrame:
 def summed_partials(spark: SparkSession, path: str, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Combine per-batch partial counts and sums into totals per key."""
     log = read_log(spark, path)
-    return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+    return log.groupBy(*keys).agg(*[F.sum(c).cast(log.schema[c].dataType).alias(c) for c in counts])

@@ -47,10 +47,10 @@ def test_delimited_fields_by_position(spark):
     folder = tempfile.mkdtemp(prefix="tallyflow-delim-")
     # Made-up people for the test.
     with open(os.path.join(folder, "people.txt"), "w") as fh:
-        fh.write("0::Will::33::385\n1::Jean-Luc::26::2\n")
+        fh.write("0::Orla Quist::41::120\n1::Bem Tadu::19::7\n")
     fields = [(1, "name", "string"), (2, "age", "int"), (3, "connections", "int")]
     got = [tuple(r) for r in read_delimited(spark, folder, "::", fields).collect()]
-    assert got == [("Will", 33, 385), ("Jean-Luc", 26, 2)]
+    assert got == [("Orla Quist", 41, 120), ("Bem Tadu", 19, 7)]
 
 
 def test_strict_parse_fails_on_a_short_row_and_lenient_gives_null(spark):
