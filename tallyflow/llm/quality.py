@@ -24,6 +24,8 @@ from tallyflow.tables import load_table
 #: Buckets of hashed words, intervals of a statistic, and length of a feature's vector.
 WORD_BUCKETS, INTERVALS, RANK = 1 << 15, 12, 4
 STEPS, RATE, DECAY = 80, 0.03, 1e-4
+#: Labelled documents that the model is fitted on, at most.
+TRAINING_ROWS = 4_000
 #: Score from which a document counts as good.
 KEEP_FROM = 0.3
 
@@ -122,7 +124,7 @@ def score_quality(docs: DataFrame, model: QualityModel, metadata: Sequence[str]
 
 def fit_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ("n_chars",)) -> QualityModel:
     """A model from the labelled documents outside the held-out fold, at most ``TRAINING_ROWS``."""
-    (texts, *rest), marks = training_rows(docs, labels, "quality", fold("doc_id", 5) != 0, ["text", *metadata])
+    (texts, *rest), marks = training_rows(docs, labels, "quality", fold("doc_id", 5) != 0, ["text", *metadata], TRAINING_ROWS)
     return QualityModel.fit(texts, rest, marks)
 
 
