@@ -50,8 +50,9 @@ class SparseRows:
         return self._sum(values, self.rows, self.columns, power, self.shape[1])
 
     def _sum(self, values: np.ndarray, source: np.ndarray, target: np.ndarray, power: int, size: int) -> np.ndarray:
-        weights = self.weights**power
-        return np.stack([np.bincount(target, weights * v[source], size) for v in values.T], axis=1)
+        weights = self.weights if power == 1 else self.weights**power
+        # Contiguous columns: picking from strided ones is slower.
+        return np.stack([np.bincount(target, weights * v.take(source), size) for v in np.ascontiguousarray(values.T)], axis=1)
 
 
 class Adam:

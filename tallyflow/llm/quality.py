@@ -23,7 +23,9 @@ from tallyflow.tables import load_table
 
 #: Buckets of hashed words, intervals of a statistic, and length of a feature's vector.
 WORD_BUCKETS, INTERVALS, RANK = 1 << 15, 12, 4
-STEPS, RATE, DECAY = 80, 0.03, 1e-4
+#: Training steps, each on the next so many labelled texts.
+STEPS, BATCH_ROWS = 160, 256
+RATE, DECAY = 0.03, 1e-4
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_ROWS = 4_000
 #: Score from which a document counts as good.
@@ -35,8 +37,8 @@ _DIGITS, _STOPS, _MARKS = b"0123456789", b".,;:!?'\"()-", b"#$%&*+/<=>@[\\]^_`{|
 STATISTICS = 12
 
 
-def structure(text: str | None) -> tuple[list[float], set[bytes]]:
-    """Statistics of a text's form, and its distinct lower-cased words."""
+def structure(text: str | None, metadata: Sequence[float | None] = ()) -> tuple[list[float], set[bytes]]:
+    """Statistics of a text's form and its metadata (missing: 0), and its distinct lower-cased words."""
     data = (text or "").encode("utf-8", "surrogatepass")
     words, lines = data.split(), data.split(b"\n")
     distinct = set(words)
@@ -45,7 +47,7 @@ def structure(text: str | None) -> tuple[list[float], set[bytes]]:
     return [
         *share, np.log1p(len(words)), len(data) / count, len(distinct) / count,
         sum(map(bytes.__eq__, words, words[1:])) / count, len(set(lines)) / len(lines), len(words) / len(lines),
-        data.count(b"!") / count,
+        data.count(b"!") / count, *(np.log1p(abs(m or 0)) for m in metadata),
     ], {w.lower() for w in distinct}
 
 
@@ -57,13 +59,11 @@ class QualityModel:
         self.weights = np.zeros((WORD_BUCKETS + cuts.shape[0] * INTERVALS, 1 + RANK))
         self.bias = -30.0
 
-    def features(self, text: str | None, metadata: Sequence[float | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Columns and values of a text's features. Missing metadata falls in the interval of 0."""
-        statistics, words = structure(text)
-        statistics += [np.log1p(abs(m or 0)) for m in metadata]
+    def features(self, statistics: list[float], words: set[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Columns and values of a text's features."""
         interval = [np.searchsorted(c, s) for c, s in zip(self.cuts, statistics, strict=True)]
         dense = WORD_BUCKETS + np.arange(len(interval)) * INTERVALS + interval
-        hashed = np.fromiter(map(zlib.crc32, sorted(words)), np.int64, len(words)) % WORD_BUCKETS
+        hashed = np.sort(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORD_BUCKETS)
         values = np.full(len(hashed) + len(dense), 1 / np.sqrt(len(dense)))
         values[: len(hashed)] = 1 / np.sqrt(len(hashed) or 1)
         return np.concatenate([hashed, dense]), values
@@ -72,21 +72,26 @@ class QualityModel:
     def fit(cls, texts: list[str | None], metadata: list[list], labels: np.ndarray, seed: int = 3) -> QualityModel:
         """Train on texts labelled 0 or 1. Without both labels every text scores 0."""
         rest = list(zip(*metadata, strict=True)) if metadata else [()] * len(texts)
-        table = np.array([structure(t)[0] + [np.log1p(abs(m or 0)) for m in ms] for t, ms in zip(texts, rest, strict=True)])
+        structures = [structure(t, ms) for t, ms in zip(texts, rest, strict=True)]
         if len(set(labels.tolist())) < 2:
             return cls(np.zeros((STATISTICS + len(metadata), INTERVALS - 1)))
+        table = np.array([statistics for statistics, _ in structures])
         model = cls(np.quantile(table, np.arange(1, INTERVALS) / INTERVALS, axis=0).T)
-        found = [model.features(t, ms) for t, ms in zip(texts, rest, strict=True)]
-        rows = np.repeat(np.arange(len(found)), [len(c) for c, _ in found])
-        matrix = SparseRows(rows, np.concatenate([c for c, _ in found]), np.concatenate([v for _, v in found]),
-                            (len(found), len(model.weights)))
         draw = np.random.default_rng(seed)
+        order = draw.permutation(len(texts))
+        batches = []
+        for part in np.array_split(order, -(-len(order) // BATCH_ROWS)):
+            found = [model.features(*structures[k]) for k in part]
+            rows = np.repeat(np.arange(len(found)), [len(c) for c, _ in found])
+            columns, values = (np.concatenate(parts) for parts in zip(*found, strict=True))
+            batches.append((SparseRows(rows, columns, values, (len(found), len(model.weights))), labels[part]))
         model.weights[:, 1:] = draw.normal(0, 0.05, (len(model.weights), RANK))
         bias = np.zeros(1)
         steps = Adam(model.weights, RATE, DECAY), Adam(bias, RATE)
-        for _ in range(STEPS):
-            wrong = (sigmoid(model._raw(matrix) + bias) - labels)[:, None] / len(labels)
-            sums = matrix.times(model.weights[:, 1:])
+        for step in range(STEPS):
+            matrix, marks = batches[step % len(batches)]
+            raw, sums = model._raw(matrix)
+            wrong = (sigmoid(raw + bias) - marks)[:, None] / len(marks)
             slopes = matrix.back(np.hstack([wrong, wrong * sums]))
             slopes[:, 1:] -= matrix.back(wrong, 2) * model.weights[:, 1:]
             steps[0].step(slopes)
@@ -94,13 +99,14 @@ class QualityModel:
         model.bias = float(bias[0])
         return model
 
-    def _raw(self, matrix: SparseRows) -> np.ndarray:
+    def _raw(self, matrix: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's value before bias and sigmoid, and its summed vectors."""
         sums = matrix.times(self.weights)
         squares = matrix.times((self.weights[:, 1:] ** 2).sum(1, keepdims=True), 2)[:, 0]
-        return sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - squares) / 2
+        return sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - squares) / 2, sums[:, 1:]
 
     def score(self, text: str | None, metadata: Sequence[float | None]) -> float:
-        columns, values = self.features(text, metadata)
+        columns, values = self.features(*structure(text, metadata))
         picked = self.weights[columns] * values[:, None]
         pairs = ((picked[:, 1:].sum(0) ** 2).sum() - (picked[:, 1:] ** 2).sum()) / 2
         return float(sigmoid(picked[:, 0].sum() + pairs + self.bias))
