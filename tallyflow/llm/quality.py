@@ -59,8 +59,11 @@ class QualityModel:
         self.weights = np.zeros((WORD_BUCKETS + cuts.shape[0] * INTERVALS, 1 + RANK))
         self.bias = -30.0
 
-    def features(self, statistics: list[float], words: set[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Columns and values of a text's features."""
+    def features(self, text: str | None, metadata: Sequence[float | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Columns and values of a text's features. Missing metadata falls in the interval of 0."""
+        return self._encode(*structure(text, metadata))
+
+    def _encode(self, statistics: list[float], words: set[bytes]) -> tuple[np.ndarray, np.ndarray]:
         interval = [np.searchsorted(c, s) for c, s in zip(self.cuts, statistics, strict=True)]
         dense = WORD_BUCKETS + np.arange(len(interval)) * INTERVALS + interval
         hashed = np.sort(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORD_BUCKETS)
@@ -81,7 +84,7 @@ class QualityModel:
         order = draw.permutation(len(texts))
         batches = []
         for part in np.array_split(order, -(-len(order) // BATCH_ROWS)):
-            found = [model.features(*structures[k]) for k in part]
+            found = [model._encode(*structures[k]) for k in part]
             rows = np.repeat(np.arange(len(found)), [len(c) for c, _ in found])
             columns, values = (np.concatenate(parts) for parts in zip(*found, strict=True))
             batches.append((SparseRows(rows, columns, values, (len(found), len(model.weights))), labels[part]))
@@ -106,7 +109,7 @@ class QualityModel:
         return sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - squares) / 2, sums[:, 1:]
 
     def score(self, text: str | None, metadata: Sequence[float | None]) -> float:
-        columns, values = self.features(*structure(text, metadata))
+        columns, values = self.features(text, metadata)
         picked = self.weights[columns] * values[:, None]
         pairs = ((picked[:, 1:].sum(0) ** 2).sum() - (picked[:, 1:] ** 2).sum()) / 2
         return float(sigmoid(picked[:, 0].sum() + pairs + self.bias))
