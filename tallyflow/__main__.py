@@ -45,6 +45,7 @@ BATCH_JOBS = {
     "station_maximum": stations.station_maximum_job,
     "rating_histogram": ratings.rating_histogram_job,
     "top_rated": ratings.top_rated_job,
+    "top_rated_scaled": ratings.top_rated_scaled_job,
     "item_rating_summary": ratings.item_rating_summary_job,
     "genre_rating_summary": ratings.genre_rating_summary_job,
     "approx_distinct_raters_per_item": ratings.approx_distinct_raters_job,
@@ -76,6 +77,7 @@ BATCH_JOBS = {
     "sliding_invoice_backfill": transactions.sliding_invoice_backfill_job,
     "tumbling_invoice_total": transactions.tumbling_invoice_total_job,
     "member_spend": transactions.member_spend_job,
+    "weekly_country_running_spend": transactions.weekly_country_running_spend_job,
     "enrich_transactions": transactions.enrich_transactions_job,
     "enrich_transactions_inner": transactions.enrich_transactions_inner_job,
     "running_card_spend": transactions.running_card_spend_job,

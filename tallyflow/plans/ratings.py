@@ -47,6 +47,17 @@ def top_rated(
     )
 
 
+def top_rated_scaled(ratings: DataFrame, titles: DataFrame, one_in: int = 2000, mean_above: float = 4.5) -> DataFrame:
+    """Titled items with a mean above ``mean_above`` and more than one in ``one_in`` of all rating rows.
+
+    Null ratings count nowhere. The threshold grows with the table, so the
+    result means the same at every size.
+    """
+    rated = ratings.where(F.col("rating").isNotNull()).agg(F.count(F.lit(1))).scalar()
+    often = rating_summary(ratings).where((F.col("n_ratings") * one_in > rated) & (F.col("avg_rating") > mean_above))
+    return often.join(titles.select("item_id", "title"), "item_id").select("item_id", "title", "n_ratings", "avg_rating")
+
+
 def genre_rating_summary(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Rated items, rating rows and mean rating per genre of the titled items.
 
@@ -92,6 +103,10 @@ def top_rated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_rated(load_table(spark, tables_dir, "ratings"), load_table(spark, tables_dir, "titles"))
 
 
+def top_rated_scaled_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_rated_scaled(load_table(spark, tables_dir, "ratings"), load_table(spark, tables_dir, "titles"))
+
+
 def genre_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_rating_summary(load_table(spark, tables_dir, "ratings"), load_table(spark, tables_dir, "titles"))
 
@@ -115,6 +130,13 @@ WITH s AS (SELECT item_id, count(rating) AS n_ratings, avg(rating) AS avg_rating
 SELECT s.item_id, t.title, s.n_ratings, s.avg_rating FROM s JOIN titles t USING (item_id)
 """
 
+OFTEN_AND_HIGHLY_RATED_TITLES_SQL = """
+WITH s AS (SELECT item_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM ratings
+           WHERE rating IS NOT NULL GROUP BY item_id)
+SELECT s.item_id, t.title, s.n_ratings, s.avg_rating FROM s JOIN titles t USING (item_id)
+WHERE s.avg_rating > 4.5 AND s.n_ratings * 2000 > (SELECT count(rating) FROM ratings)
+"""
+
 GENRE_COUNT_MEAN_SQL = """
 WITH per_item AS (SELECT item_id, count(*) AS n, sum(rating) AS total FROM ratings
                   WHERE rating IS NOT NULL GROUP BY item_id),

@@ -8,7 +8,7 @@ distinct cards. Every transform works on a stream as well as on a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.decode import TRANSACTION_FIELDS, is_json_object, parse_once, transaction_columns
@@ -113,22 +113,46 @@ def with_cards(txns: DataFrame, cards: DataFrame, how: str = "left") -> DataFram
     return joined.select("msg_seq", *TXN_COLUMNS, *CARD_COLUMNS)
 
 
+def _spend() -> list[Column]:
+    """Messages and non-null amount of a group."""
+    return [F.count(F.lit(1)).alias("txns"), F.sum(F.col("amount").cast("bigint")).alias("total_amount")]
+
+
+def _summed_spend() -> list[Column]:
+    """The same from groups that were summed before."""
+    return [F.sum(c).alias(c) for c in ("txns", "total_amount")]
+
+
 def member_spend(txns: DataFrame, cards: DataFrame) -> DataFrame:
-    """Messages and amount per card member; unknown cards form the null member."""
-    joined = enrich(txns.select("card_id", "amount"), cards.select("card_id", "member_id"), "card_id")
-    return joined.groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("txns"), F.sum(F.col("amount").cast("bigint")).alias("total_amount")
-    )
+    """Messages and amount per card member; unknown cards form the null member.
+
+    Messages are summed per card first, so the join sees each card once.
+    """
+    per_card = txns.groupBy("card_id").agg(*_spend())
+    return enrich(per_card, cards.select("card_id", "member_id"), "card_id").groupBy("member_id").agg(*_summed_spend())
 
 
 def spend_by_country_window(txns: DataFrame, cards: DataFrame, size: str = INVOICE_WINDOW) -> DataFrame:
-    """Messages and amount per card-issuing country per event-time window."""
+    """Messages and amount per card-issuing country per event-time window, summed per card first."""
     timed = txns.where(F.col("transaction_dt").isNotNull()).select("card_id", "amount", "transaction_dt")
-    joined = enrich(timed, cards.select("card_id", "country"), "card_id")
-    return window_agg(
-        joined, "transaction_dt", size, None, ["country"],
-        [F.count(F.lit(1)).alias("txns"), F.sum(F.col("amount").cast("bigint")).alias("total_amount")],
-    )
+    per_card = window_agg(timed, "transaction_dt", size, None, ["card_id"], _spend())
+    joined = enrich(per_card, cards.select("card_id", "country"), "card_id")
+    return joined.groupBy("window_start", "window_end", "country").agg(*_summed_spend())
+
+
+def weekly_country_running_spend(txns: DataFrame, cards: DataFrame) -> DataFrame:
+    """Messages and amount per card-issuing country and week, with the country's running total.
+
+    Weeks start on Monday 00:00 UTC. Unknown cards form the null country, and
+    messages without a time are left out. The running total is taken over one
+    row per country and week.
+    """
+    week = F.trunc(utc_day(F.col("transaction_dt")), "week").alias("week_start")
+    per_card = txns.where(F.col("transaction_dt").isNotNull()).groupBy("card_id", week).agg(*_spend())
+    joined = enrich(per_card, cards.select("card_id", "country"), "card_id")
+    weekly = joined.groupBy("country", "week_start").agg(*_summed_spend()).fillna(0, ["total_amount"])
+    so_far = Window.partitionBy("country").orderBy("week_start")
+    return weekly.withColumn("running_amount", F.sum("total_amount").over(so_far))
 
 
 def card_totals(txns: DataFrame) -> DataFrame:
@@ -200,6 +224,10 @@ def member_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_spend(_txns(spark, tables_dir), load_table(spark, tables_dir, "cards"))
 
 
+def weekly_country_running_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_country_running_spend(_txns(spark, tables_dir), load_table(spark, tables_dir, "cards"))
+
+
 def approx_txn_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_amount_quantiles(_txns(spark, tables_dir))
 
@@ -302,6 +330,14 @@ SELECT card_id, count(*) AS txns, CAST(sum(amount) AS BIGINT) AS total_amount
 FROM d WHERE card_id IS NOT NULL GROUP BY card_id
 """
 
+WEEKLY_COUNTRY_TOTALS_SQL = DECODED_TRANSACTIONS_CTE + """
+, w AS (SELECT c.country, CAST(floor((floor(epoch(d.transaction_dt) / 86400) + 3) / 7) * 7 - 3 AS INTEGER) AS day, d.amount
+        FROM d LEFT JOIN cards c ON d.card_id = c.card_id WHERE d.transaction_dt IS NOT NULL),
+t AS (SELECT country, DATE '1970-01-01' + day AS week_start, count(*) AS txns,
+             CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_amount FROM w GROUP BY country, day)
+SELECT *, CAST(sum(total_amount) OVER (PARTITION BY country ORDER BY week_start) AS BIGINT) AS running_amount FROM t
+"""
+
 COUNTRY_WINDOW_TOTALS_SQL = DECODED_TRANSACTIONS_CTE + """
 , w AS (SELECT CAST(floor(epoch(d.transaction_dt) / 900) * 900 AS BIGINT) AS ws, c.country, d.amount
         FROM d LEFT JOIN cards c ON d.card_id = c.card_id WHERE d.transaction_dt IS NOT NULL)

@@ -28,6 +28,8 @@ PAIRS = [
     (ratings.genre_rating_summary_job, ratings.GENRE_COUNT_MEAN_SQL, False),
     (ratings.rating_histogram_job, ratings.RATING_VALUE_COUNTS_SQL, False),
     (ratings.top_rated_job, ratings.POPULAR_HIGHLY_RATED_TITLES_SQL, False),
+    (ratings.top_rated_scaled_job, ratings.OFTEN_AND_HIGHLY_RATED_TITLES_SQL, False),
+    (transactions.weekly_country_running_spend_job, transactions.WEEKLY_COUNTRY_TOTALS_SQL, False),
     (ratings.item_rating_summary_job, ratings.ITEM_COUNT_MEAN_TITLE_SQL, False),
     (search.relayout_job, search.FEED_ROWS_SQL, False),
     (search.word_frequency_job, search.LOWERCASED_TOKEN_COUNTS_SQL, True),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyflow.plans import campaigns, ratings, search, stations
+from tallyflow.plans import campaigns, ratings, search, stations, transactions
 
 
 def _plan(df) -> str:
@@ -35,6 +35,12 @@ def test_filter_and_columns_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<station:string,kind:string,value:double>" in plan
 
 
+def test_spend_is_summed_per_card_before_the_join(spark, tiny):
+    plan = transactions.member_spend_job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(k for k, line in enumerate(plan) if "Join" in line)
+    assert any("Aggregate [card_id" in line for line in plan[join:])
+
+
 def test_ratings_aggregate_before_join_and_partially(spark, tiny):
     plan = _formatted(ratings.top_rated_job(spark, tiny))
     assert plan.count("HashAggregate") >= 2
