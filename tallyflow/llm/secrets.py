@@ -26,10 +26,16 @@ FORMS = {
 }
 #: Candidates for the tests of randomness.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+#: A hexadecimal number whose hyphens carry nothing.
+UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
 #: Symbols of each encoding, in order of their values.
 ENCODINGS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base32-lower": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "base36-lower": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "base62": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 #: Share of random strings among those declared ordinary.
@@ -80,13 +86,21 @@ def _tail(z: Column) -> Column:
 
 def randomness(candidates: DataFrame) -> DataFrame:
     """``candidates`` with ``encoding`` and ``chance``, that of a random string to look as odd as ``value``."""
-    value = F.col("value")
+    value = F.when(F.col("value").rlike(f"^{UUID}$"), F.translate("value", "-", "")).otherwise(F.col("value"))
+    bare = F.col("_bare")
+    digits, upper, lower = (bare.rlike(symbols) for symbols in ("[0-9]", "[A-Z]", "[a-z]"))
+    # The smallest encoding that has all classes of characters in the string. Letters of one case alone are
+    # held against base64: against 26 letters, half of the long words would pass for random.
     encoding = (
-        F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$") & value.rlike("[0-9]") & value.rlike("[A-Fa-f]"), "hex")
-        .when(value.rlike("^[A-Z2-7]+$") & value.rlike("[2-7]"), "base32").otherwise("base64")
+        F.when(bare.rlike("^([0-9a-f]+|[0-9A-F]+)$") & digits & (upper | lower), "hex")
+        .when(bare.rlike("[+/_-]"), "base64")
+        .when(upper & lower, "base62")
+        .when(upper & digits, F.when(bare.rlike("[0189]"), "base36").otherwise("base32"))
+        .when(lower & digits, F.when(bare.rlike("[0189]"), "base36-lower").otherwise("base32-lower"))
+        .otherwise("base64")
     )
     alphabet = F.element_at(F.create_map(*(F.lit(x) for item in ENCODINGS.items() for x in item)), F.col("encoding"))
-    plain = F.when(F.col("encoding") == "hex", F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
+    plain = F.when(F.col("encoding") == "hex", F.lower(bare)).otherwise(F.translate(bare, "-_", "+/"))
     symbols = F.transform(F.split("_plain", ""), lambda c: F.instr(F.col("_alphabet"), c).cast("double"))
     n, kinds = F.length("_plain").cast("double"), F.length("_alphabet").cast("double")
     squares = F.aggregate(
@@ -109,13 +123,13 @@ def randomness(candidates: DataFrame) -> DataFrame:
                F.col("_runs_tail"), F.col("_serial_tail")]
     tests = ("_uniform", "_runs", "_serial")
     return (
-        candidates.withColumn("encoding", encoding).withColumns({"_alphabet": alphabet, "_plain": plain})
+        candidates.withColumn("_bare", value).withColumn("encoding", encoding).withColumns({"_alphabet": alphabet, "_plain": plain})
         .withColumn("_symbols", symbols).withColumn("_pairs", pairs)
         .withColumns(dict(zip(tests, (uniform, runs, serial), strict=True)))
         .withColumns({f"{test}_tail": _tail(F.col(test)) for test in tests})
         .withColumn("_x", -sum(map(F.log, chances), F.lit(0.0)))
         .withColumn("chance", F.exp(-F.col("_x")) * (1 + F.col("_x") + F.col("_x") * F.col("_x") / 2))
-        .drop("_alphabet", "_plain", "_symbols", "_pairs", "_x", *tests, *(f"{test}_tail" for test in tests))
+        .drop("_bare", "_alphabet", "_plain", "_symbols", "_pairs", "_x", *tests, *(f"{test}_tail" for test in tests))
     )
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import uuid
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -220,6 +222,21 @@ def test_random_strings_are_told_from_words(spark):
     assert sum(r.random for r in found) >= 180 and sum(not r.random for r in found) <= 10
 
 
+def ordinary_strings(draw, count):
+    return ["".join(draw.choices(["the", "ing", "er", "tion", "and", "pre", "con", "-", "/", "7"], k=14)) for _ in range(count)]
+
+
+def test_random_strings_of_every_encoding_are_found(spark):
+    draw = random.Random(12)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    kinds = {"lower": lower + digits, "upper": upper + digits, "mixed": lower + upper + digits, "base32": lower + "234567"}
+    rows = [("".join(draw.choices(symbols, k=draw.choice([32, 40]))), kind) for kind, symbols in kinds.items() for _ in range(50)]
+    rows += [(str(uuid.UUID(int=draw.getrandbits(128), version=4)), "uuid") for _ in range(50)]
+    rows += [(value, "ordinary") for value in ordinary_strings(draw, 2000)]
+    found = Counter(r.kind for r in secrets.random_strings(spark.createDataFrame(rows, "value STRING, kind STRING")).collect())
+    assert all(found[kind] >= 40 for kind in [*kinds, "uuid"]) and found["ordinary"] <= 20, found
+
+
 # Fingerprints
 
 
