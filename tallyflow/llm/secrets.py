@@ -6,8 +6,8 @@ is every symbol of its encoding equally frequent (chi-squared), do high and low
 symbols alternate as in random draws (runs), and does a symbol tell nothing of
 the next one (serial correlation). Strings that fail are words, names or paths.
 Failing is decided over all candidates together, so that only a fixed share of
-the strings declared ordinary is random after all; long strings, on which the
-tests can tell more, are given more of that share.
+the strings declared ordinary is random after all; strings shorter than the
+mean, on which the tests can tell less, are given less of that share.
 """
 
 from __future__ import annotations
@@ -137,13 +137,14 @@ def random_strings(candidates: DataFrame) -> DataFrame:
     """The rows of a table of candidates (``value``) that are not shown to be ordinary.
 
     A candidate is ordinary if its chance, divided by its length over the mean
-    length, is so small that of all candidates as unlikely at most
-    ``FALSE_SHARE`` can be random. The cut is found from counts of rounded
+    length or by 1 if it is longer, is so small that of all candidates as
+    unlikely at most ``FALSE_SHARE`` can be random. The cut is found from counts of rounded
     chances over all candidates.
     """
     tested = stored(randomness(candidates), "tested-strings")
     count, mean = tested.agg(F.count(F.lit(1)), F.avg(F.length("value"))).first()
-    weighed = -F.log10(F.greatest(F.col("chance") / (F.length("value") / F.lit(mean)), F.lit(1e-300)))
+    weight = F.least(F.length("value") / F.lit(mean), F.lit(1.0))
+    weighed = -F.log10(F.greatest(F.col("chance") / weight, F.lit(1e-300)))
     steps = F.greatest(F.lit(0), F.least(F.lit(MOST_STEPS), F.floor(weighed * STEPS))).cast("int")
     tested = tested.withColumn("_steps", steps)
     more = Window.orderBy(F.desc("_steps")).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -237,6 +237,14 @@ def test_random_strings_of_every_encoding_are_found(spark):
     assert all(found[kind] >= 40 for kind in [*kinds, "uuid"]) and found["ordinary"] <= 20, found
 
 
+def test_long_random_strings_are_found_among_short_ordinary_ones(spark):
+    draw = random.Random(13)
+    rows = [("".join(draw.choices(secrets.ENCODINGS["base64"], k=size)), size) for size in (300, 800, 1600, 2000) for _ in range(20)]
+    rows += [(value, 0) for value in ordinary_strings(draw, 4000)]
+    found = Counter(r.size for r in secrets.random_strings(spark.createDataFrame(rows, "value STRING, size INT")).collect())
+    assert all(found[size] >= 16 for size in (300, 800, 1600, 2000)) and found[0] <= 40, found
+
+
 # Fingerprints
 
 
