@@ -7,7 +7,9 @@ symbols alternate as in random draws (runs), and does a symbol tell nothing of
 the next one (serial correlation). Strings that fail are words, names or paths.
 Failing is decided over all candidates together, so that only a fixed share of
 the strings declared ordinary is random after all; strings shorter than the
-mean, on which the tests can tell less, are given less of that share.
+mean, on which the tests can tell less, are given less of that share. The long
+parts of paths and of names joined by hyphens or underscores are put to the
+tests as well, so that words before a key do not hide it.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ FORMS = {
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: A hexadecimal number whose hyphens carry nothing.
 UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+#: Parts of a candidate that are tested on their own: between slashes, where keys may hold - and _, and between all three.
+PARTS = (r"[A-Za-z0-9+_-]{20,}", rf"(?<![A-Za-z0-9+]){UUID}(?![A-Za-z0-9+])|[A-Za-z0-9+]{{20,}}")
 #: Symbols of each encoding, in order of their values.
 ENCODINGS = {
     "hex": "0123456789abcdef",
@@ -153,13 +157,23 @@ def random_strings(candidates: DataFrame) -> DataFrame:
     return tested.where(F.col("_steps") < (MOST_STEPS + 1 if cut is None else cut)).drop("_steps")
 
 
+def _with_parts(span: Column) -> Column:
+    """A candidate's span and those of its parts, each once."""
+    parts = F.concat(*(find_spans(span["value"], "random", len(FORMS), part, keep=True) for part in PARTS))
+    placed = F.transform(parts, lambda p: F.struct(
+        (span["start"] + p["start"]).alias("start"), (span["start"] + p["end"]).alias("end"), p["rank"].alias("rank"),
+        p["kind"].alias("kind"), p["value"].alias("value")))
+    return F.array_distinct(F.concat(F.array(span), placed))
+
+
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``known`` and ``spans``.
 
     Both are arrays of ``start``, ``end`` (characters, end exclusive), ``rank``
     and ``kind``, in order; ``known`` has the spans found by form, ``spans``
-    adds those of kind ``random``, unless they lie within a known one. Missing
-    and empty texts have none. Repeated rows each get their own row.
+    adds those of kind ``random``, unless they lie within a known one or within
+    another random one. Missing and empty texts have none. Repeated rows each
+    get their own row.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     forms = [find_spans(body, kind, k, *form) for k, (kind, form) in enumerate(FORMS.items())]
@@ -170,10 +184,15 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         ),
         "secret-candidates",
     )
-    candidates = scanned.where(F.size("_candidates") > 0).select("_row", "known", F.explode("_candidates").alias("_span")).where(
+    whole = scanned.where(F.size("_candidates") > 0).select("_row", "known", F.explode("_candidates").alias("_whole"))
+    candidates = whole.select("_row", "known", F.explode(_with_parts(F.col("_whole"))).alias("_span")).where(
         ~F.exists("known", lambda k: (k["start"] <= F.col("_span.start")) & (k["end"] >= F.col("_span.end")))
     ).select("_row", "_span", F.col("_span.value").alias("value"))
-    found = random_strings(candidates).groupBy("_row").agg(F.collect_list(
+    # Parts lie within their candidate, so one that ends no later than a span before it is inside that span.
+    before = Window.partitionBy("_row").orderBy("_span.start", F.desc("_span.end")).rowsBetween(Window.unboundedPreceding, -1)
+    outer = random_strings(candidates).withColumn("_reached", F.coalesce(F.max("_span.end").over(before), F.lit(0))).where(
+        F.col("_span.end") > F.col("_reached"))
+    found = outer.groupBy("_row").agg(F.collect_list(
         F.struct("_span.start", "_span.end", "_span.rank", "_span.kind", F.lit("").alias("value"))).alias("_random"))
     return scanned.join(found, "_row", "left").select(
         doc_id, "known", F.array_sort(F.concat("known", F.coalesce("_random", F.array().cast(SPANS)))).alias("spans")

@@ -245,6 +245,25 @@ def test_long_random_strings_are_found_among_short_ordinary_ones(spark):
     assert all(found[size] >= 16 for size in (300, 800, 1600, 2000)) and found[0] <= 40, found
 
 
+def test_keys_behind_words_are_found_with_their_span(spark):
+    draw = random.Random(14)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    prefixes = ["com/api/v1/account/reset/", "live_customer_account_", "user-account-session-"]
+    keys = [(prefix, "".join(draw.choices(symbols, k=32))) for prefix in prefixes for _ in range(50)]
+    keys += [("customers/by-account-", str(uuid.UUID(int=draw.getrandbits(128), version=4))) for _ in range(50)]
+    texts = ["see " + prefix + key + " for more" for prefix, key in keys] + ordinary_strings(draw, 2000)
+    whole, part = Counter(), Counter()
+    for row in secrets.find_secrets(docs_of(spark, texts)).collect():
+        spans = [(s.start, s.end) for s in row.spans if s.kind == "random"]
+        if row.doc_id < len(keys) and spans:
+            prefix, key = keys[row.doc_id]
+            start = 4 + len(prefix)
+            assert len(spans) == 1 and spans[0][0] <= start and spans[0][1] == start + len(key)
+            whole[prefix] += 1
+            part[prefix] += spans[0][0] == start
+    assert all(whole[prefix] >= 40 for prefix, _ in keys) and all(part.values()), (whole, part)
+
+
 # Fingerprints
 
 
