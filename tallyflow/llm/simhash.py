@@ -137,13 +137,15 @@ def group_near_duplicates(
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest id.
 
-    Of repeated rows and rows that share an id, one stays as well. Rows without
-    an id cannot be told apart and all stay.
+    Rows are told apart by a key of their own, so different texts that share an
+    id all stay, and of copies without an id one does. A row with an id goes
+    before those without.
     """
-    groups = group_near_duplicates(docs, shingle, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    keyed = stored(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    groups = group_near_duplicates(keyed.select(order.alias("_order"), "text"), shingle, max_bits, "_order")
+    first = groups.where("_order._key = component_id._key").select("_order._key")
+    return keyed.join(first, "_key", "left_semi").drop("_key")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

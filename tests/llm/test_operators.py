@@ -125,6 +125,13 @@ def test_near_copies_leave_one_document(spark, texts):
     assert sorted(r.doc_id for r in simhash.keep_one_per_group(docs).collect()) == [0, 1, 5]
 
 
+def test_texts_that_share_an_id_stay_and_copies_without_one_go(spark, texts):
+    long = [" ".join(texts[k : k + 20]) for k in (0, 20, 40, 60)]
+    rows = [(1, long[0]), (1, long[1]), (None, long[2]), (None, long[2]), (None, long[3]), (4, long[3]), (3, long[3])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert sorted((r.doc_id or 0, long.index(r.text)) for r in kept) == [(0, 2), (1, 0), (1, 1), (3, 3)]
+
+
 # Decontamination
 
 
