@@ -27,7 +27,7 @@ LEAST_WORDS, LEAST_PERIODS = 6, 4
 #: Words of a document that one task searches at once; longer documents are cut up.
 SPAN = 1 << 17
 #: Bytes of text that are searched together.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 RUN = T.StructType([T.StructField(name, T.LongType()) for name in ("start", "length", "period")])
 
 
@@ -60,54 +60,72 @@ def _parts(period: int) -> list[int]:
     return found
 
 
-def _boundaries(words: np.ndarray, octave: int) -> np.ndarray:
-    """Multiples of 2^octave where the next words come again one period of the octave later.
-
-    Every run of the octave has such boundaries from its first to its last
-    periods. Phrases are compared by hash; chance hits only cost time.
-    """
-    least, phrase = 1 << octave, 5 if octave < 2 else 8
-    blocks = -(-len(words) // least)
-    hashed = np.zeros(blocks * least, np.uint64)
+def _phrases(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each position on."""
     mixed = words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for k in range(phrase):
+    mixed ^= mixed >> np.uint64(29)
+    hashed = mixed.copy()
+    for k in range(1, length):
         hashed *= np.uint64(0xD6E8FEB86659FD93)
-        hashed[: len(words) - k] += mixed[k:] ^ (mixed[k:] >> np.uint64(29))
-    table = hashed.reshape(blocks, least)
-    return np.flatnonzero((table[1:] == table[:-1, :1]).any(1)) * least
+        hashed[: len(words) - k] += mixed[k:]
+    return hashed
+
+
+def _repeats(phrases: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Boundaries, multiples of ``least``, and periods from ``least`` to below twice as much after which their phrase comes again.
+
+    Every run with such a period has a boundary near its start and one near its
+    end. Phrases are compared by hash; chance hits only cost time.
+    """
+    table = np.append(phrases, np.zeros(-len(phrases) % least, phrases.dtype)).reshape(-1, least)
+    block, offset = np.nonzero(table[1:] == table[:-1, :1])
+    return block * least, offset + least
+
+
+def _reach(words: np.ndarray, stop: int, period: int) -> int:
+    """Where ``period``, which holds up to ``stop``, ends."""
+    size = 4 * period + 64
+    while stop < len(words):
+        differ = words[stop : stop + size] != words[stop - period : min(stop + size, len(words)) - period]
+        if differ.any():
+            return stop + int(differ.argmax())
+        stop, size = stop + len(differ), 2 * size
+    return stop
 
 
 def fragments(words: np.ndarray, low: int, high: int) -> list[tuple[int, int, int]]:
-    """Stretches ``(period, start, stop)`` of ``words`` whose union are the runs with periods from 2^low to 2^high - 1.
+    """Stretches ``(period, start, stop)`` of ``words`` that no word extends, among them all runs with periods from 2^low to 2^high - 1.
 
-    Each stretch holds its smallest period twice at least.
+    Each holds its smallest period twice at least.
     """
-    found = []
+    found: list[tuple[int, int, int]] = []
+    short, long = _phrases(words, 5), _phrases(words, 8)
+    # Period and end of a stretch found at each word. What repeats by a multiple of that period is no news there.
+    known, until = np.ones(len(words), np.int64), np.zeros(len(words), np.int64)
     for octave in range(low, high):
         least = 1 << octave
-        open_: dict[int, list[int]] = {}
-        for at in _boundaries(words, octave).tolist():
-            begin = max(0, at - 2 * least)
-            tile = words[begin : at + 4 * least + 8].tolist()
-            middle = at - begin
-            after = z_function(tile[middle:])
-            before = z_function([*tile[:middle][::-1], -1, *tile[: middle + 2 * least][::-1]])
-            for period in range(least, min(2 * least, len(after))):
-                back = before[len(before) - middle - period] if middle else 0
-                if after[period] + back < period:
-                    continue
-                start, stop = at - back, at + period + after[period]
-                root = tile[start - begin : start - begin + period]
-                if any(root[part:] == root[:-part] for part in _parts(period)):
-                    continue
-                last = open_.get(period)
-                if last and start + period <= last[1]:
-                    last[1] = max(last[1], stop)
-                else:
-                    if last:
-                        found.append((period, *last))
-                    open_[period] = [start, stop]
-        found += [(period, *last) for period, last in open_.items()]
+        places, periods = _repeats(short if octave < 2 else long, least)
+        fresh = (periods % known[places] != 0) | (places + periods > until[places])
+        solved, after, before, middle = -1, [], [], 0
+        for at, period in zip(places[fresh].tolist(), periods[fresh].tolist(), strict=True):
+            if period % known[at] == 0 and at + period <= until[at]:
+                continue
+            if at != solved:
+                begin = max(0, at - 2 * least)
+                tile = words[begin : at + 4 * least + 8].tolist()
+                solved, middle = at, at - begin
+                after = z_function(tile[middle:])
+                before = z_function([*tile[:middle][::-1], -1, *tile[: middle + 2 * least][::-1]])
+            back = before[len(before) - middle - period] if middle else 0
+            if period >= len(after) or after[period] + back < period:
+                continue
+            root = tile[middle - back : middle - back + period]
+            if any(root[part:] == root[:-part] for part in _parts(period)):
+                continue
+            stop = _reach(words, at + period + after[period], period)
+            start = len(words) - _reach(words[::-1], len(words) - at + back, period)
+            found.append((period, start, stop))
+            known[start:stop], until[start:stop] = period, stop
     return found
 
 
