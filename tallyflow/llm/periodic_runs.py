@@ -65,7 +65,7 @@ def _phrases(words: np.ndarray, length: int) -> np.ndarray:
     mixed = words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     hashed = mixed.copy()
-    for k in range(1, length):
+    for k in range(1, min(length, len(words))):
         hashed *= np.uint64(0xD6E8FEB86659FD93)
         hashed[: len(words) - k] += mixed[k:]
     return hashed
