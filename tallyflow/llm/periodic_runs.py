@@ -60,6 +60,14 @@ def _parts(period: int) -> list[int]:
     return found
 
 
+def _smallest_period(root: list[int]) -> int:
+    """Length of the shortest list that repeated makes up ``root``."""
+    period = len(root)
+    while shorter := next((part for part in _parts(period) if root[part:period] == root[: period - part]), None):
+        period = shorter
+    return period
+
+
 def _phrases(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each position on."""
     mixed = words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -119,13 +127,12 @@ def fragments(words: np.ndarray, low: int, high: int) -> list[tuple[int, int, in
             back = before[len(before) - middle - period] if middle else 0
             if period >= len(after) or after[period] + back < period:
                 continue
-            root = tile[middle - back : middle - back + period]
-            if any(root[part:] == root[:-part] for part in _parts(period)):
-                continue
-            stop = _reach(words, at + period + after[period], period)
-            start = len(words) - _reach(words[::-1], len(words) - at + back, period)
-            found.append((period, start, stop))
-            known[start:stop], until[start:stop] = period, stop
+            root = _smallest_period(tile[middle - back : middle - back + period])
+            stop = _reach(words, at + period + after[period], root)
+            start = len(words) - _reach(words[::-1], len(words) - at + back, root)
+            if root == period:
+                found.append((period, start, stop))
+            known[start:stop], until[start:stop] = root, stop
     return found
 
 
