@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.llm.stages import add_text_columns, without
+from tallyflow.llm.stages import add_text_columns, with_own_columns, without
 from tallyflow.tables import load_table
 
 #: Consecutive words of a benchmark item that count as contamination.
@@ -159,8 +159,15 @@ def _start(items: Broadcast, window: int) -> Callable[[], Callable[[list[str | N
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated with ``items``."""
-    return find_passages(docs, items).where(~F.col("contaminated")).select(*docs.columns)
+    """The rows of ``docs`` that are not contaminated with ``items``.
+
+    All columns of ``docs`` keep their values. Null and empty texts are clean
+    and stay, as do all copies of a clean row.
+    """
+    def choose(rows: DataFrame) -> DataFrame:
+        return find_passages(rows, items).where(~F.col("contaminated"))
+
+    return with_own_columns(docs, choose, "n_words", "passages", "n_hit", "items", "contaminated")
 
 
 def benchmark_contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:

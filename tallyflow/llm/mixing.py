@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.stages import stored, without
+from tallyflow.llm.stages import stored, with_own_columns, without
 from tallyflow.tables import load_table
 
 #: Source weights, repeating over the sources in order.
@@ -98,9 +98,16 @@ def plan_mix(
 
 
 def mix_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as the plan takes it."""
-    plan = plan_mix(docs, seed).where("copies > 0")
-    return plan.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The mix itself: the rows of ``docs``, each as often as the plan takes it.
+
+    All columns of ``docs`` keep their values. Null and empty texts add no words
+    but are taken like others of their source; no rows give no rows.
+    """
+    def choose(rows: DataFrame) -> DataFrame:
+        plan = plan_mix(rows, seed).where("copies > 0")
+        return plan.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+
+    return with_own_columns(docs, choose, "size", "source_size", "target", "copies")
 
 
 def mixed_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.llm.components import connected_components
-from tallyflow.llm.stages import add_text_columns, stored
+from tallyflow.llm.stages import add_text_columns, free_name, stored
 from tallyflow.tables import load_table
 
 #: Words of a shingle and differing bits of a link, as the corpus jobs use them.
@@ -141,11 +141,12 @@ def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits:
     id all stay, and of copies without an id one does. A row with an id goes
     before those without.
     """
-    keyed = stored(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    key = free_name(docs, "key")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
     groups = group_near_duplicates(keyed.select(order.alias("_order"), "text"), shingle, max_bits, "_order")
-    first = groups.where("_order._key = component_id._key").select("_order._key")
-    return keyed.join(first, "_key", "left_semi").drop("_key")
+    first = groups.where("_order.key = component_id.key").select(F.col("_order.key").alias(key))
+    return keyed.join(first, key, "left_semi").drop(key)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

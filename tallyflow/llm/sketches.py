@@ -28,25 +28,30 @@ def sketch(text: Column) -> Column:
     Words are runs without ASCII white space, lower-cased. A text shorter than
     a shingle is one shingle. Missing and wordless texts have an empty sketch.
     """
+    return F.coalesce(_kept(_word_hashes(text)), F.array().cast("array<bigint>"))
+
+
+def _word_hashes(text: Column) -> Column:
     words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return F.coalesce(_kept(hashed), F.array().cast("array<bigint>"))
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _shingles(words: Column, length: Column | int) -> Column:
+    """Hashes of all stretches of ``length`` words; fewer words are one shingle."""
+    last = F.greatest(F.size(words) - length + 1, F.least(F.size(words), F.lit(1)))
+    at = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(at, lambda i: F.xxhash64(F.slice(words, i, length)))
 
 
 def _kept(words: Column) -> Column:
     # Bound once as the only element of an array: each use of a column repeats its work.
-    def shingles(all_words: Column) -> Column:
-        last = F.greatest(F.size(all_words) - SHINGLE_WORDS + 1, F.least(F.size(all_words), F.lit(1)))
-        at = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(at, lambda i: F.xxhash64(F.slice(all_words, i, SHINGLE_WORDS)))
-
     def below(hashes: Column) -> Column:
         few = F.filter(hashes, lambda h: F.shiftrightunsigned(h, 64 - KEPT_BITS) == 0)
         # Order of unsigned hashes: the smallest non-negative one, if there is any.
         least = F.coalesce(F.array_min(F.filter(hashes, lambda h: h >= 0)), F.array_min(hashes))
         return F.array_sort(F.array_distinct(F.array_compact(F.concat(few, F.array(least)))))
 
-    return _bound(_bound(words, shingles), below)
+    return _bound(_bound(words, lambda all_words: _shingles(all_words, SHINGLE_WORDS)), below)
 
 
 def _bound(value: Column, body) -> Column:
@@ -63,6 +68,22 @@ def containment(a: Column, b: Column) -> Column:
     return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
+def likeness(text_a: Column, text_b: Column, a: Column, b: Column) -> Column:
+    """``containment`` of the sketches ``a`` and ``b`` of two texts, exact where one holds a single hash.
+
+    Such a sketch, of a text with few words, says too little: its only hash may
+    lie above the threshold, where a long text's sketch has none. There, all
+    shingles of both texts are compared, as long as the shorter text if that has
+    fewer words than a shingle.
+    """
+    def shared(words: Column) -> Column:
+        length = F.least(F.size(words[0]), F.size(words[1]), F.lit(SHINGLE_WORDS))
+        return _bound(F.transform(words, lambda w: F.array_distinct(_shingles(w, length))), lambda s: containment(s[0], s[1]))
+
+    exact = _bound(F.array(_word_hashes(text_a), _word_hashes(text_b)), shared)
+    return F.when(F.least(F.size(a), F.size(b)) == 1, exact).otherwise(containment(a, b))
+
+
 def merge(a: Column, b: Column) -> Column:
     """Sketch of two documents together, up to a few smallest hashes that only one of them had to keep."""
     return F.array_sort(F.array_union(a, b))
@@ -114,12 +135,13 @@ def edited_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     replaced = F.floor(size / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), size - replaced), F.substr("next_text", F.lit(1), replaced))
     return (
-        pairs.select("doc_id", size.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
+        pairs.select("doc_id", "text", "sketch", edited.alias("edited"), size.cast("long").alias("n_chars"),
+                     likeness(F.col("text"), F.col("next_text"), F.col("sketch"), F.col("next_sketch")).alias("near_next"))
         .withColumn("edited_sketch", sketch(F.col("edited")))
         .select(
             "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("sketch")).alias("fingerprint"),
             as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-            containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-            containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+            likeness(F.col("text"), F.col("edited"), F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+            "near_next",
         )
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -33,6 +34,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_own_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """The rows that ``choose`` makes of ``docs``, with the columns and values of ``docs``.
+
+    Columns of ``docs`` named like one that ``choose`` adds are kept from it under other names.
+    """
+    aside = {c: free_name(docs, f"own_{c}") for c in docs.columns if c.lower() in added}
+    chosen = choose(docs.withColumnsRenamed(aside))
+    return chosen.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns that an operator is about to add."""
     return df.drop(*names)

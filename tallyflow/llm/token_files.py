@@ -192,7 +192,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` is the number of ids of all documents before it.
     """
     pages = spark.read.schema(PAGE).parquet(path)
-    # One row per part, which is one per task of the writing job.
+    # One row of two numbers per part, which is one per task of the writing job: few enough to broadcast,
+    # so that the pages are not shuffled.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = pages.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
@@ -210,7 +211,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([data[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), row["lengths"], strict=True)], pa.binary()),
                 ], names=["doc_id", "start", "n_tokens", "ids"])
 
-    placed = pages.join(parts, "part").select(
+    placed = pages.join(F.broadcast(parts), "part").select(
         (F.col("part_start") + F.col("ids_before")).alias("start"), "n_ids", "doc_ids", "lengths", "block_starts", "words")
     return placed.mapInArrow(documents, "doc_id LONG, start LONG, n_tokens LONG, ids BINARY")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.llm.learning import Adam, SparseRows, fold, sigmoid, training_rows
-from tallyflow.llm.stages import add_text_columns
+from tallyflow.llm.stages import add_text_columns, with_own_columns
 from tallyflow.tables import load_table
 
 #: Bytes in an n-gram, the spaces around a word included.
@@ -206,9 +206,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The rows of ``docs`` that score below ``reject_from``."""
-    scored = score_toxicity(docs, fit_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") < reject_from).select(*docs.columns)
+    """The rows of ``docs`` that score below ``reject_from``.
+
+    All columns of ``docs`` keep their values. Null and empty texts have the
+    score of a text without words; copies of a row are judged alike.
+    """
+    model = fit_toxicity(docs, labels)
+    return with_own_columns(docs, lambda rows: score_toxicity(rows, model).where(F.col("toxicity") < reject_from), "toxicity")
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
