@@ -255,7 +255,8 @@ def collapse_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     """
     found = stored(find_runs(docs, doc_id, text, span), "runs").withColumnRenamed("doc", "_doc").withColumnRenamed("digest", "_digest")
     same = F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_digest"))
-    joined = docs.drop("runs", "collapsed").join(found, same, "left").drop("_doc", "_digest")
+    # Runs grow with the texts, so they are never broadcast.
+    joined = docs.drop("runs", "collapsed").join(found.hint("merge"), same, "left").drop("_doc", "_digest")
     joined = joined.withColumn("runs", F.coalesce("runs", F.array().cast(T.ArrayType(RUN))))
 
     def start() -> Callable[..., list[list]]:
