@@ -63,10 +63,11 @@ def text_before(s: Column | str, sep: str) -> Column:
     return F.substring_index(_as_col(s), sep, 1)
 
 
+# These end in \z, since $ also matches before a line end.
 # An optional sign followed by ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An optional sign and a decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strict_bigint(s: Column | str) -> Column:

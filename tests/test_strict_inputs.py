@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.functions.decode import WEATHER_FIELDS, is_json_object, weather_columns, weather_struct
-from tallyflow.functions.text import split_drop_trailing
+from tallyflow.functions.text import split_drop_trailing, strict_bigint, strict_decimal
+from tallyflow.functions.time import parse_plain_utc, parse_utc, parse_with_offset
 from tallyflow.plans import search
 from tallyflow.plans.orders import tag_order_lines
 from tallyflow.streaming import jobs
@@ -97,3 +98,12 @@ def test_impressions_and_clicks_without_id_or_time_are_emitted(spark):
         finish(jobs.start_attribute_clicks(_ads(spark, shown), _ads(spark, clicked), out, how, available_now=True))
         found = jobs.read_attribute_clicks(spark, out).collect()
         assert sorted(map(repr, ((r.impressionID, r.ImpressionTime, r.ClickTime) for r in found))) == sorted(map(repr, rows)), how
+
+
+@pytest.mark.parametrize(("parse", "text"), [
+    (strict_bigint, "12"), (strict_decimal, "1.50"), (parse_plain_utc, "2024-03-01 10:00:00"),
+    (parse_utc, "2024-03-01T10:00:00Z"), (parse_with_offset, "2024-03-21 23:00:00.000 -0500"),
+])
+def test_a_value_with_a_line_end_behind_it_is_not_one(spark, parse, text):
+    frame = spark.createDataFrame([(text,), (f"{text}\r",), (f"{text}\n",)], "value string")
+    assert [r[0] is None for r in frame.select(parse(F.col("value"))).collect()] == [False, True, True]
