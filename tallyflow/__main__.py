@@ -25,6 +25,7 @@ from tallyflow.plans import (
     people,
     purchases,
     ratings,
+    recommendations,
     search,
     stations,
     transactions,
@@ -48,6 +49,7 @@ BATCH_JOBS = {
     "top_rated_scaled": ratings.top_rated_scaled_job,
     "item_rating_summary": ratings.item_rating_summary_job,
     "genre_rating_summary": ratings.genre_rating_summary_job,
+    "recommended_titles": recommendations.recommended_titles_job,
     "approx_distinct_raters_per_item": ratings.approx_distinct_raters_job,
     "relayout": search.relayout_job,
     "word_frequency": search.word_frequency_job,
