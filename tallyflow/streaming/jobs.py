@@ -22,6 +22,7 @@ from tallyflow.operators.joins import enrich
 from tallyflow.operators.layout import with_prefix
 from tallyflow.plans import ads, orders, search, transactions, weather
 from tallyflow.sources.files import number_lines
+from tallyflow.streaming.keyed import KeyedTable
 from tallyflow.streaming.run import (
     last_emission,
     latest_per_key,
@@ -434,24 +435,25 @@ def read_order_ingest(spark: SparkSession, out: str) -> DataFrame:
 
 def start_latest_order_status(lines: DataFrame, out: str, every: str | None = "30 seconds",
                               available_now: bool = False) -> list[StreamingQuery]:
-    """Upsert each batch's newest record per order id into a keyed table.
+    """Merge each batch's newest record per order id into the stored table of orders.
 
-    Each batch numbers its lines and writes its own best record per order id;
-    the table is the best record per order id over all batches. Since the
-    choice is a maximum, re-reading the same files leaves the table unchanged.
+    The table holds one row per order id. Since the newest record stays,
+    reading the same files again leaves it unchanged.
     """
+    table = _orders_by_id(lines.sparkSession, out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Numbering reads the batch twice (counts, then rows); read the files once.
         batch.persist()
+        good, _ = orders.order_records(number_lines(batch), parse_date=True)
+        newest = orders.latest_orders(good, keep_modified=True).persist()
         try:
-            good, _ = orders.order_records(number_lines(batch), parse_date=True)
-            best = orders.latest_orders(good, keep_modified=True)
-            best.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+            table.merge(newest)
         finally:
+            newest.unpersist()
             batch.unpersist()
 
-    writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", _ckpt(out, "changes"))
+    writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", _ckpt(out, "orders"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif every:
@@ -459,8 +461,12 @@ def start_latest_order_status(lines: DataFrame, out: str, every: str | None = "3
     return [writer.start()]
 
 
+def _orders_by_id(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/orders", orders.LATEST_ORDER_SCHEMA, ["order_id"], orders.NEWEST)
+
+
 def read_latest_order_status(spark: SparkSession, out: str) -> DataFrame:
-    return orders.latest_orders(read_log(spark, f"{out}/changes"))
+    return _orders_by_id(spark, out).read().drop("modified_at")
 
 
 def start_order_status_totals(lines: DataFrame, out: str, every: str | None = "30 seconds",

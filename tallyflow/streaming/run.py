@@ -77,13 +77,40 @@ def to_files(
     return _trigger(writer, every, available_now).start()
 
 
-def batch_writer(path: str, extra: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function writing each batch under ``batch_id=N``, idempotently."""
+def _file_system(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder on whatever file system it is on; none if there is no such folder."""
+    system, folder = _file_system(spark, path)
+    return [f.getPath().getName() for f in system.listStatus(folder)] if system.exists(folder) else []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they wrote themselves."""
+    system, folder = _file_system(spark, path)
+    system.delete(folder, True)
+
+
+def batch_writer(path: str, extra: Callable[[DataFrame, int], None] | None = None, keep: int | None = None):
+    """A ``foreachBatch`` function writing each batch under ``batch_id=N``, idempotently.
+
+    With ``keep``, only that many of the newest batches it wrote stay; for
+    output that repeats everything in each batch. Batches of earlier runs are
+    left alone.
+    """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         if extra is not None:
             extra(batch, batch_id)
+        if keep is not None:
+            written.append(batch_id)
+            while len(written) > keep:
+                remove(batch.sparkSession, f"{path}/batch_id={written.pop(0)}")
 
     return write
 
@@ -97,10 +124,14 @@ def to_batch_log(
     available_now: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Write every emission of a query, in any output mode, under ``path``."""
+    """Write every emission of a query, in any output mode, under ``path``.
+
+    Complete output repeats the whole table each time, so only its last two
+    emissions stay: the newest and the one that readers may still be on.
+    """
     writer = (
         df.writeStream.outputMode(mode)
-        .foreachBatch(batch_writer(path))
+        .foreachBatch(batch_writer(path, keep=2 if mode == "complete" else None))
         .option("checkpointLocation", checkpoint)
     )
     if name:
