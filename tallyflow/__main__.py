@@ -84,6 +84,7 @@ BATCH_JOBS = {
     "enrich_transactions_inner": transactions.enrich_transactions_inner_job,
     "running_card_spend": transactions.running_card_spend_job,
     "spend_by_country_window": transactions.spend_by_country_window_job,
+    "unusual_card_amounts": transactions.unusual_card_amounts_job,
     "approx_txn_amount_quantiles": transactions.approx_txn_amount_quantiles_job,
     "approx_distinct_cards_per_window": transactions.approx_distinct_cards_per_window_job,
     "decode_ad_feed": ads.decode_ad_feed_job,
@@ -93,6 +94,7 @@ BATCH_JOBS = {
     "completed_orders": orders.completed_orders_job,
     "order_ingest": orders.order_ingest_job,
     "latest_order_status": orders.latest_order_status_job,
+    "order_status_history": orders.order_status_history_job,
     "order_status_totals": orders.order_status_totals_job,
     "weather_to_json": weather.weather_to_json_job,
     "calm_weather": weather.calm_weather_job,

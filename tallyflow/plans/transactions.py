@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.decode import TRANSACTION_FIELDS, is_json_object, parse_once, transaction_columns
 from tallyflow.functions.time import floor_time, utc_day, whole_seconds_between
 from tallyflow.operators.joins import enrich
+from tallyflow.operators.slices import with_neighbouring_slices
 from tallyflow.operators.windows import micros, window_agg
 from tallyflow.sources.sinks import quarantine
 from tallyflow.tables import load_table, run_dir
@@ -155,6 +156,40 @@ def weekly_country_running_spend(txns: DataFrame, cards: DataFrame) -> DataFrame
     return weekly.withColumn("running_amount", F.sum("total_amount").over(so_far))
 
 
+def unusual_card_amounts(
+    txns: DataFrame, earlier_at_least: int = 10, deviations: float = 3.0, slice_width: str = "10 minutes"
+) -> DataFrame:
+    """Transactions above the mean of the card's earlier amounts by more than ``deviations`` standard deviations.
+
+    Transactions without card, amount or time are left out. A card's
+    transactions follow each other by time, then ``msg_seq``, and only those
+    with ``earlier_at_least`` before them are judged. Count, sum and sum of
+    squares are carried from slice to slice, so a busy card is spread over
+    tasks; they are exact, so equal amounts deviate by exactly nothing.
+    """
+    wide = F.col("amount").cast("bigint")
+    parts = {"n": F.lit(1), "total": wide, "squares": wide.cast("decimal(10,0)") * wide.cast("decimal(10,0)")}
+    used = txns.select("msg_seq", "card_id", "amount", "transaction_dt").dropna()
+    sliced = with_neighbouring_slices(
+        used, "card_id", "transaction_dt", slice_width,
+        [F.sum(part).alias(name) for name, part in parts.items()],
+        lambda slices: [F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias(f"{name}_before")
+                        for name in parts],
+    )
+    earlier = Window.partitionBy("card_id", "slice").orderBy("transaction_dt", "msg_seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    so_far = sliced.select("msg_seq", "card_id", "amount", "transaction_dt", *[
+        (F.coalesce(F.sum(part).over(earlier), F.lit(0)) + F.coalesce(f"{name}_before", F.lit(0))).alias(name)
+        for name, part in parts.items()
+    ])
+    exact = F.col("total").cast("decimal(19,0)")
+    spread = F.sqrt((F.col("n").cast("decimal(19,0)") * F.col("squares") - exact * exact).cast("double"))
+    judged = so_far.where(F.col("n") >= earlier_at_least).withColumn(
+        "upper_limit", (F.col("total") + deviations * spread) / F.col("n"))
+    return judged.where(F.col("amount") > F.col("upper_limit")).select(
+        "msg_seq", "card_id", "amount", "transaction_dt", F.col("n").alias("earlier"), "upper_limit")
+
+
 def card_totals(txns: DataFrame) -> DataFrame:
     """Messages and amount per card since the start; null cards are left out."""
     return txns.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(
@@ -228,6 +263,10 @@ def weekly_country_running_spend_job(spark: SparkSession, tables_dir: str) -> Da
     return weekly_country_running_spend(_txns(spark, tables_dir), load_table(spark, tables_dir, "cards"))
 
 
+def unusual_card_amounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unusual_card_amounts(_txns(spark, tables_dir))
+
+
 def approx_txn_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_amount_quantiles(_txns(spark, tables_dir))
 
@@ -345,3 +384,13 @@ SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 900) AS window_end, c
        count(*) AS txns, CAST(sum(amount) AS BIGINT) AS total_amount
 FROM w GROUP BY ws, country
 """
+
+AMOUNTS_ABOVE_EARLIER_ONES_SQL = DECODED_TRANSACTIONS_CTE + """
+, h AS (SELECT msg_seq, card_id, amount, transaction_dt, count(*) OVER e AS n,
+               sum(amount::HUGEINT) OVER e AS s, sum(amount::HUGEINT * amount) OVER e AS q
+        FROM d WHERE card_id IS NOT NULL AND amount IS NOT NULL AND transaction_dt IS NOT NULL
+        WINDOW e AS (PARTITION BY card_id ORDER BY transaction_dt, msg_seq
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+l AS (SELECT *, (s + 3 * sqrt((n * q - s * s)::DOUBLE)) / n AS upper_limit FROM h WHERE n >= 10)
+SELECT msg_seq, card_id, amount, transaction_dt, n AS earlier, upper_limit FROM l WHERE amount > upper_limit
+"""

@@ -67,6 +67,8 @@ PAIRS = [
     (ads.impressions_per_campaign_window_job, ads.CAMPAIGN_WINDOW_IMPRESSIONS_SQL, False),
     (orders.completed_orders_job, orders.COMPLETE_ORDER_RECORDS_SQL, False),
     (orders.order_ingest_job, orders.TYPED_ORDER_RECORDS_SQL, False),
+    (orders.order_status_history_job, orders.STATUS_PERIODS_SQL, False),
+    (transactions.unusual_card_amounts_job, transactions.AMOUNTS_ABOVE_EARLIER_ONES_SQL, False),
     (orders.latest_order_status_job, orders.LATEST_RECORD_PER_ORDER_SQL, False),
     (orders.order_status_totals_job, orders.STATUS_TOTALS_SQL, False),
     (weather.weather_to_json_job, weather.WEATHER_RECORDS_SQL, False),
