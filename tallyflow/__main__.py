@@ -60,6 +60,7 @@ BATCH_JOBS = {
     "batch_word_count": search.batch_word_count_job,
     "running_word_totals": search.running_word_totals_job,
     "running_word_updates": search.running_word_updates_job,
+    "new_search_terms": search.new_search_terms_job,
     "sliding_word_count": search.sliding_word_count_job,
     "sliding_prefix_count": search.sliding_prefix_count_job,
     "sliding_sum": search.sliding_sum_job,
@@ -108,6 +109,7 @@ FEED_STREAMS = {
     "counts_per_micro_batch": (jobs.start_counts_per_micro_batch, jobs.read_counts_per_micro_batch, "text_feed"),
     "running_word_totals": (jobs.start_running_word_totals, jobs.read_running_word_totals, "text_feed"),
     "running_word_updates": (jobs.start_running_word_updates, jobs.read_running_word_updates, "text_feed"),
+    "new_search_terms": (jobs.start_new_search_terms, jobs.read_new_search_terms, "text_feed"),
     "sliding_word_count": (jobs.start_sliding_word_count, jobs.read_sliding_word_count, "text_feed"),
     "sliding_prefix_count": (jobs.start_sliding_prefix_count, jobs.read_sliding_prefix_count, "text_feed"),
     "sliding_sum": (jobs.start_sliding_sum, jobs.read_sliding_sum, "text_feed"),

@@ -12,8 +12,12 @@ streaming DataFrame alike; window filling and ranking run on finished results.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyflow.functions.text import split_drop_trailing, split_keep_all, strict_bigint
 from tallyflow.operators.aggregates import count_by, order_by_measure
@@ -69,6 +73,37 @@ def word_frequency(lines: DataFrame) -> DataFrame:
     return order_by_measure(counts, "count", ["word"])
 
 
+def first_seen_words(lines: DataFrame) -> DataFrame:
+    """Each lower-cased token with the arrival of the earliest line that holds it."""
+    found = tokens(lines, lowercase=True, keep=("arrived_at",)).where(F.col("word") != "")
+    return found.groupBy("word").agg(F.min("arrived_at").alias("first_seen"))
+
+
+def new_words(lines: DataFrame) -> DataFrame:
+    """Tokens of a live feed that no earlier micro-batch held, each with its earliest arrival.
+
+    State is one flag per word, so a micro-batch touches only the words it
+    holds. Each task first reduces its own lines to one row per word and Arrow
+    batch, so a word that is in every line does not send every line to one task.
+    """
+    found = tokens(lines, lowercase=True, keep=("arrived_at",)).where(F.col("word") != "").select(
+        "word", F.unix_micros("arrived_at").alias("at"))
+
+    def earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.groupby("word", as_index=False)["at"].min()
+
+    def report_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if not state.exists:
+            state.update((True,))
+            yield pd.DataFrame({"word": [key[0]], "at": [min(int(batch["at"].min()) for batch in batches)]})
+
+    schema = "word string, at bigint"
+    fresh = found.mapInPandas(earliest, schema).groupBy("word").applyInPandasWithState(
+        report_once, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    return fresh.select("word", F.timestamp_micros("at").alias("first_seen"))
+
+
 def search_term_frequency(lines: DataFrame) -> DataFrame:
     """The search-term count under its second name; identical rows to ``word_frequency``."""
     return word_frequency(lines)
@@ -263,6 +298,10 @@ def word_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_frequency(search_lines(_feed(spark, tables_dir)).select("value"))
 
 
+def new_search_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return first_seen_words(search_lines(load_table(spark, tables_dir, "text_feed")))
+
+
 def search_term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_term_frequency(search_lines(_feed(spark, tables_dir)).select("value"))
 
@@ -361,6 +400,10 @@ SELECT {unicode_lower_sql('word')} AS word, count(*) AS count
 FROM toks GROUP BY 1 ORDER BY count DESC, word
 """
 
+FIRST_ARRIVAL_PER_WORD_SQL = SEARCH_TOKENS_CTE + f"""
+SELECT {unicode_lower_sql('word')} AS word, min(arrived_at) AS first_seen FROM toks WHERE word <> '' GROUP BY 1
+"""
+
 EMPTY_LINES_SQL = "SELECT count(*) FILTER (WHERE value = '') AS empty_lines FROM text_feed"
 
 TOKEN_POSITIONS_SQL = f"""

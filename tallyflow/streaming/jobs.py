@@ -101,6 +101,17 @@ def read_running_word_updates(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(spark, f"{out}/counts", ["word"]).select("word", "count")
 
 
+def start_new_search_terms(feed: DataFrame, out: str, every: str | None = "5 seconds", available_now: bool = False,
+                           printed: int = 20) -> list[StreamingQuery]:
+    """Log and print each search term in the micro-batch that first holds it, and never again."""
+    fresh = search.new_words(search.search_lines(feed))
+    return [to_batch_log(fresh, f"{out}/terms", _ckpt(out, "terms"), "append", every, available_now, printed=printed)]
+
+
+def read_new_search_terms(spark: SparkSession, out: str) -> DataFrame:
+    return read_log(spark, f"{out}/terms").select("word", "first_seen")
+
+
 def start_sliding_word_count(feed: DataFrame, out: str, every: str | None = "4 seconds",
                              available_now: bool = False) -> list[StreamingQuery]:
     return _window_log(feed, search.sliding_word_counts, out, every, available_now)

@@ -123,15 +123,24 @@ def to_batch_log(
     every: str | None = None,
     available_now: bool = False,
     name: str | None = None,
+    printed: int = 0,
 ) -> StreamingQuery:
     """Write every emission of a query, in any output mode, under ``path``.
 
+    The first ``printed`` rows of each emission are also printed, read back
+    from what was written so that the batch is computed once.
+
     Complete output repeats the whole table each time, so only its last two
     emissions stay: the newest and the one that readers may still be on.
     """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"batch {batch_id}")
+        batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/batch_id={batch_id}").show(printed, truncate=False)
+
     writer = (
         df.writeStream.outputMode(mode)
-        .foreachBatch(batch_writer(path, keep=2 if mode == "complete" else None))
+        .foreachBatch(batch_writer(path, show if printed else None, keep=2 if mode == "complete" else None))
         .option("checkpointLocation", checkpoint)
     )
     if name:

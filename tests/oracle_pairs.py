@@ -34,6 +34,7 @@ PAIRS = [
     (search.relayout_job, search.FEED_ROWS_SQL, False),
     (search.word_frequency_job, search.LOWERCASED_TOKEN_COUNTS_SQL, True),
     (search.search_term_frequency_job, search.LOWERCASED_TOKEN_COUNTS_SQL, True),
+    (search.new_search_terms_job, search.FIRST_ARRIVAL_PER_WORD_SQL, False),
     (search.empty_line_count_job, search.EMPTY_LINES_SQL, False),
     (search.search_tokens_job, search.TOKEN_POSITIONS_SQL, False),
     (search.batch_word_count_job, search.FIVE_SECOND_BATCH_COUNTS_SQL, False),

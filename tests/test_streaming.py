@@ -289,3 +289,28 @@ def test_state_partitions_apply_to_new_queries_and_are_restored(spark):
     finish(queries)
     state = os.path.join(out, "_checkpoints", "totals", "state", "0")
     assert sorted(p for p in os.listdir(state) if p.isdigit()) == ["0", "1", "2"]
+
+
+def test_new_terms_are_reported_once_however_the_feed_is_cut(spark, capfd):
+    lines = [(9, "Big  big dog"), (1, "cat BIG "), (12, "dog\tx cat"), (20, ""), (21, "cat bird")]
+    want = {"big": 1, "dog": 9, "cat": 1, "dog\tx": 12, "bird": 21}
+
+    def seen(out):
+        rows = jobs.read_new_search_terms(spark, out).collect()
+        assert len({r.word for r in rows}) == len(rows)
+        return {r.word: int((r.first_seen - rows[0].first_seen).total_seconds()) for r in rows}
+
+    def shifted(got):
+        return {word: at - min(got.values()) + 1 for word, at in got.items()}
+
+    for cut in ([lines], [lines[:2], lines[2:]], [lines[:2], lines[2:3], lines[3:]]):
+        out = _folder("out")
+        src = search_batches(spark, cut)
+        finish(jobs.start_new_search_terms(feed_of(spark, src, FEED), out, available_now=True))
+        assert shifted(seen(out)) == want
+    # A restart goes on after the last batch and repeats no word.
+    add_batch(spark, src, [(99, "search", T0 + dt.timedelta(seconds=60), "bird fish")], FEED, 9)
+    finish(jobs.start_new_search_terms(feed_of(spark, src, FEED), out, available_now=True))
+    assert shifted(seen(out)) == want | {"fish": 60}
+    printed = capfd.readouterr().out
+    assert "batch 0" in printed and "fish" in printed
