@@ -1,9 +1,15 @@
 """Command line: run a batch job over a tables folder, or a stream job over a watched folder.
 
     python -m tallyflow list
+    python -m tallyflow check-files --source /data/raw
+    python -m tallyflow load-files --source /data/raw --tables /data/tables
     python -m tallyflow run word_frequency --tables /data/tables --out /data/out/word_frequency
     python -m tallyflow stream sliding_word_count --source /data/feeds/text_feed --run /data/runs/words
 
+``check-files`` counts good and bad lines of raw files in their folders
+(``orders``, ``weather``, ``logs``, ``campaigns``), and ``load-files`` stores
+them as the table that the jobs on such files read.
+
 Batch results are written as Parquet (or shown with ``--show``). Stream jobs
 read Parquet files of the feed's own columns as they arrive in ``--source``;
 ``--available-now`` processes what is there and stops, and starting again
@@ -25,6 +31,7 @@ from tallyflow.plans import (
     people,
     purchases,
     ratings,
+    raw_files,
     recommendations,
     search,
     stations,
@@ -138,6 +145,11 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyflow")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")
+    for command in ("check-files", "load-files"):
+        files = sub.add_parser(command)
+        files.add_argument("--source", required=True, help="folder that holds the folders of raw files")
+        if command == "load-files":
+            files.add_argument("--tables", required=True)
     run = sub.add_parser("run")
     run.add_argument("job", choices=sorted(BATCH_JOBS))
     run.add_argument("--tables", required=True)
@@ -159,7 +171,14 @@ def main(argv: list[str] | None = None) -> int:
         print("stream:", " ".join(sorted({*FEED_STREAMS, *FILE_STREAMS})))
         return 0
 
-    spark = SparkSession.builder.appName(f"tallyflow-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tallyflow-{getattr(args, 'job', args.command)}").getOrCreate()
+    if args.command == "check-files":
+        report = raw_files.raw_file_report(spark, args.source).orderBy("file_path")
+        report.show(1000, truncate=False)
+        return 0
+    if args.command == "load-files":
+        raw_files.load_raw_files(spark, args.source, args.tables)
+        return 0
     if args.command == "run":
         result = BATCH_JOBS[args.job](spark, args.tables)
         if args.out:

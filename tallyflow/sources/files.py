@@ -161,7 +161,12 @@ def stream_dropped_files(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     reader = _archived(reader.option("pathGlobFilter", "[!._]*"), archive_dir)
-    return reader.load(folder).select(
+    return _with_file(reader.load(folder))
+
+
+def _with_file(lines: DataFrame) -> DataFrame:
+    """Lines of a text read with the file, its modification time and the split they come from."""
+    return lines.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -169,6 +174,15 @@ def stream_dropped_files(
     )
 
 
+def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all files in the folders directly below ``folder``, with the columns of ``stream_dropped_files``.
+
+    Only a line feed ends a line, so a carriage return stays in its line.
+    """
+    reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", "[!._]*")
+    return _with_file(reader.text(f"{folder.rstrip('/')}/*"))
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, the 1-based line number of each row within its file.
 
