@@ -25,6 +25,8 @@ from tallyflow.tables import load_table
 
 #: Chunks that a worker remembers, and bytes from which one is forgotten first.
 REMEMBERED, LONG_CHUNK = 1_200_000, 9
+#: Bytes beyond which a chunk is known for one batch only: texts without spaces are single chunks.
+LONGEST_REMEMBERED = 64
 _CLOSING = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Tokens that fit a training sequence.
 SEQUENCE_TOKENS = 2048
@@ -47,6 +49,7 @@ class ChunkedTokenizer:
         self.lowered = self.encode("ABCXYZ") == self.encode("abcxyz")
         self.trimmed = self.chunked and all(self.encode(w + "!,") == self.encode(w) + self.encode("!,") for w in ("ab", "7", "\u00e9"))
         self.known: dict = {}
+        self.passing: list[bytes] = []
 
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -65,8 +68,11 @@ class ChunkedTokenizer:
     def prepare(self, texts: list[str | None]) -> list[list[bytes] | None]:
         """The chunks of each text, all of them known from here on.
 
-        If too many are known, the long ones go, which seldom recur.
+        The longest ones are forgotten with the next batch, so what is known has a bound in
+        bytes. If too many are known, the long ones go, which seldom recur.
         """
+        for chunk in self.passing:
+            self.known.pop(chunk, None)
         if len(self.known) > REMEMBERED:
             short = {chunk: value for chunk, value in self.known.items() if len(chunk) < LONG_CHUNK}
             self.known = short if len(short) < REMEMBERED // 2 else {}
@@ -90,6 +96,7 @@ class ChunkedTokenizer:
             ordered = sorted(whole)
             self.known.update(zip(ordered, self.tokenize(ordered), strict=True))
         self.known.update((chunk, self.known[word] + self.known[rest]) for chunk, (word, rest) in parts.items())
+        self.passing = [chunk for chunk in (*whole, *parts) if len(chunk) > LONGEST_REMEMBERED]
 
 
 class TokenCounter(ChunkedTokenizer):
