@@ -207,21 +207,27 @@ def tag_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def sliding_number_sums(
-    numbers: DataFrame, size: str = SHORT_WINDOW, slide: str = SHORT_SLIDE
-) -> DataFrame:
-    """Sum of valid numbers per sliding window that holds any.
+def partial_number_sums(numbers: DataFrame, size: str = SHORT_WINDOW, slide: str = SHORT_SLIDE) -> DataFrame:
+    """Sum of valid numbers per sliding window that holds any, in 38-digit decimals.
 
-    ``numbers`` are tagged number lines; quarantined ones are ignored. The sum
-    is taken in 38-digit decimals so no intermediate total overflows.
+    ``numbers`` are tagged number lines; quarantined ones are ignored. Part of
+    a sum may leave the 64-bit range although the whole stays within it, so
+    parts are added as decimals.
     """
     valid = numbers.where(F.col("reason").isNull())
     return window_agg(
-        valid, "arrived_at", size, slide, [],
-        [F.sum(F.col("number").cast("decimal(38,0)")).cast("bigint").alias("total")],
+        valid, "arrived_at", size, slide, [], [F.sum(F.col("number").cast("decimal(38,0)")).alias("total")]
     )
 
 
+def sliding_number_sums(
+    numbers: DataFrame, size: str = SHORT_WINDOW, slide: str = SHORT_SLIDE
+) -> DataFrame:
+    """The finished sums of ``partial_number_sums`` as 64-bit integers."""
+    sums = partial_number_sums(numbers, size, slide)
+    return sums.withColumn("total", F.col("total").cast("bigint"))
+
+
 def last_arrival_micros(lines: DataFrame, ts: str = "arrived_at") -> int | None:
     """The latest time in ``lines`` as microseconds since the epoch (one scalar)."""
     return lines.agg(F.max(F.unix_micros(ts))).first()[0]

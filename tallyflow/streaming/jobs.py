@@ -160,7 +160,7 @@ def _number_queries(feed: DataFrame, out: str, every: str | None, available_now:
         return tagged.where(F.col("reason").isNotNull()).select("line_id", "arrived_at", "value", "reason")
 
     return [to_partial_log(
-        search.tag_numbers(search.number_lines(feed)), search.sliding_number_sums, f"{out}/sums", _ckpt(out, "sums"),
+        search.tag_numbers(search.number_lines(feed)), search.partial_number_sums, f"{out}/sums", _ckpt(out, "sums"),
         every, available_now, rejected, f"{out}/quarantine",
     )]
 
@@ -172,7 +172,8 @@ def start_sliding_sum(feed: DataFrame, out: str, every: str | None = "4 seconds"
 
 
 def read_sliding_sum(spark: SparkSession, out: str) -> DataFrame:
-    return summed_partials(spark, f"{out}/sums", ["window_start", "window_end"], ["total"])
+    sums = summed_partials(spark, f"{out}/sums", ["window_start", "window_end"], ["total"])
+    return sums.withColumn("total", F.col("total").cast("bigint"))
 
 
 start_sliding_sum_filled = start_sliding_sum

@@ -314,3 +314,13 @@ def test_new_terms_are_reported_once_however_the_feed_is_cut(spark, capfd):
     assert shifted(seen(out)) == want | {"fish": 60}
     printed = capfd.readouterr().out
     assert "batch 0" in printed and "fish" in printed
+
+
+def test_window_sum_may_leave_64_bits_within_one_batch(spark):
+    src = _folder("src")
+    big = str(2**63 - 1)
+    add_batch(spark, src, [(i, "numbers", T0, big) for i in range(2)], FEED, 0)
+    add_batch(spark, src, [(9, "numbers", T0, f"-{big}")], FEED, 1)
+    out = _folder("out")
+    finish(jobs.start_sliding_sum(feed_of(spark, src, FEED), out, available_now=True))
+    assert {r.total for r in jobs.read_sliding_sum(spark, out).collect()} == {2**63 - 1}
