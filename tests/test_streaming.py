@@ -324,3 +324,18 @@ def test_window_sum_may_leave_64_bits_within_one_batch(spark):
     out = _folder("out")
     finish(jobs.start_sliding_sum(feed_of(spark, src, FEED), out, available_now=True))
     assert {r.total for r in jobs.read_sliding_sum(spark, out).collect()} == {2**63 - 1}
+
+
+def test_checkpoints_on_a_local_disk_need_no_links_and_the_setting_is_restored(spark):
+    from tallyflow.streaming.run import plain_checkpoints
+
+    name = "spark.sql.streaming.checkpointFileManagerClass"
+    src = search_batches(spark, [[(0, "a b")], [(6, "a")]])
+    out = _folder("out")
+    for _ in range(2):  # the second run goes on from the checkpoint of the first
+        with plain_checkpoints(spark, out):
+            assert spark.conf.get(name).endswith("FileSystemBasedCheckpointFileManager")
+            finish(jobs.start_running_word_updates(feed_of(spark, src, FEED), out, available_now=True))
+        assert spark.conf.get(name, None) is None
+        add_batch(spark, src, [(9, "search", T0, "b")], FEED, 9)
+    assert sorted(tuple(r) for r in jobs.read_running_word_updates(spark, out).collect()) == [("a", 2), ("b", 2)]
