@@ -23,6 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Bytes of a log of partial results, as stored, that one task adds up.
+PARTITION_BYTES = 8 << 20
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     """Start streaming queries inside this block with ``n`` shuffle and state partitions.
@@ -290,6 +294,14 @@ def last_emission(spark: SparkSession, path: str) -> DataFrame:
 
 
 def summed_partials(spark: SparkSession, path: str, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Combine per-batch partial counts and sums into totals per key."""
+    """Combine per-batch partial counts and sums into totals per key.
+
+    A long log is dealt over as many partitions as its size asks for, so the
+    groups that one task holds stay few however long the stream has run.
+    """
     log = read_log(spark, path)
+    system, folder = _file_system(spark, path)
+    partitions = -(-system.getContentSummary(folder).getLength() // PARTITION_BYTES)
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        log = log.repartition(partitions, *keys)
     return log.groupBy(*keys).agg(*[F.sum(c).cast(log.schema[c].dataType).alias(c) for c in counts])

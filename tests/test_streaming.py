@@ -339,3 +339,15 @@ def test_checkpoints_on_a_local_disk_need_no_links_and_the_setting_is_restored(s
         assert spark.conf.get(name, None) is None
         add_batch(spark, src, [(9, "search", T0, "b")], FEED, 9)
     assert sorted(tuple(r) for r in jobs.read_running_word_updates(spark, out).collect()) == [("a", 2), ("b", 2)]
+
+
+def test_long_log_of_partial_results_is_added_up_in_more_partitions(spark, monkeypatch):
+    from tallyflow.streaming import run
+
+    out = _folder("out")
+    for batch in range(2):
+        spark.range(1000).selectExpr("id AS word", "2L AS count").write.parquet(f"{out}/batch_id={batch}")
+    monkeypatch.setattr(run, "PARTITION_BYTES", 500)
+    totals = run.summed_partials(spark, out, ["word"], ["count"])
+    assert "REPARTITION_BY_NUM" in totals._jdf.queryExecution().executedPlan().toString()
+    assert totals.count() == 1000 and {r["count"] for r in totals.collect()} == {4}
