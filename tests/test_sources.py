@@ -101,6 +101,16 @@ def test_console_sink_prints_a_stream(spark, capfd):
     assert q.lastProgress["numInputRows"] == 1
 
 
+def test_files_read_in_one_split_are_numbered_without_a_shuffle(spark):
+    from tallyflow.sources.files import number_lines
+
+    rows = [(f"orders/{name}", 0, f"{name}{i}") for name in "ba" for i in range(1, 30)]
+    numbered = number_lines(spark.createDataFrame(rows, "file_path string, block_start long, value string").coalesce(1))
+    assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert {(r.file_path[-1] + str(r.line_no)) == r.value for r in numbered.collect()} == {True}
+    assert numbered.columns == ["file_path", "value", "line_no"] and numbered.count() == len(rows)
+
+
 def test_line_numbers_across_many_splits_of_one_file(spark):
     from tallyflow.sources.files import number_lines
 
