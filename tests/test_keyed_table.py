@@ -68,3 +68,25 @@ def test_complete_emissions_do_not_pile_up(spark):
         write(spark.range(batch_id + 1), batch_id)
     assert sorted(os.listdir(path)) == ["batch_id=3", "batch_id=4"]
     assert last_emission(spark, path).count() == 5
+
+
+def test_small_merges_are_noted_down_and_rewritten_together(spark):
+    path = tempfile.mkdtemp(prefix="tallyflow-keyed-")
+
+    def opened():
+        return KeyedTable(spark, path, SCHEMA, ["k"], ["at", "v"], 4, rewrite_every=3)
+
+    table = opened()
+    for at in range(2):
+        table.merge(spark.createDataFrame([(1, at, "a"), (at + 2, at, "b"), (None, 9, "no key")], SCHEMA))
+    assert not os.path.exists(f"{path}/data")
+    assert _rows(table) == [(1, 1, "a"), (2, 0, "b"), (3, 1, "b")]
+    # A change that stopped before it was written whole.
+    os.makedirs(f"{path}/changes/after=-1/merge=2/_temporary")
+    assert _rows(opened()) == [(1, 1, "a"), (2, 0, "b"), (3, 1, "b")]
+    table = opened()
+    for at in (5, 4, 3, 2, 6, 1, 0):
+        table.merge(spark.createDataFrame([(1, at, "c")], SCHEMA))
+        assert _rows(opened())[1:] == [(2, 0, "b"), (3, 1, "b")]
+    assert os.path.exists(f"{path}/data")
+    assert _rows(table)[0] == (1, 6, "c")
