@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tallyflow.plans.recommendations import number_ids, recommended_titles, recommended_titles_job
+from tallyflow.plans.recommendations import best_places, number_ids, recommended_titles, recommended_titles_job
 from tallyflow.tables import load_table
 
 RATINGS = "user_id bigint, item_id bigint, rating double, rated_at timestamp"
@@ -91,3 +91,50 @@ def test_ids_are_numbered_without_gaps(spark):
     ids = spark.range(5000).selectExpr("id * 1000003 AS id").union(spark.range(3))
     numbers = [r.n for r in number_ids(ids, "id", "n").collect()]
     assert sorted(numbers) == list(range(5002))
+
+
+def brute_force(base, features, seen, block, top):
+    _, item_base, vectors = block
+    scores = features @ vectors.T + item_base + base[:, None]
+    for row, places in enumerate(seen):
+        scores[row, places] = -np.inf
+    return -np.sort(-scores, axis=1)[:, :top]
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.1, 3.0])
+def test_best_places_equal_a_full_search(spread):
+    rng = np.random.default_rng(5)
+    users, items, top = 50, 3000, 10
+    base, features = rng.normal(size=users), rng.normal(size=(users, 6)) * rng.exponential(size=(users, 1))
+    block = np.arange(items), rng.normal(size=items).round(1), spread * rng.normal(size=(items, 6))
+    favourites = np.argsort(-block[1])[:200]
+    seen = [favourites if i % 3 == 0 else rng.choice(items, i * 60, replace=False) for i in range(users)]
+    seen[1] = np.arange(items - 4)
+    want = brute_force(base, features, seen, block, top)
+    for least in (np.full(users, -np.inf), want[:, top // 2]):
+        places, best = best_places(top)(base, features, seen, least, block)
+        got = -np.sort(-best, axis=1)
+        useful = want >= least[:, None] + 1e-9
+        np.testing.assert_allclose(got[useful], want[useful])
+        for row in range(users):
+            listed = places[row][best[row] > -np.inf]
+            assert len(set(listed)) == len(listed) and not set(listed) & set(seen[row])
+
+
+def test_search_leaves_most_of_a_large_catalogue_unscored():
+    class Counted(np.ndarray):
+        """Vectors that count how many of them are picked for scoring."""
+
+        picked = 0
+
+        def __getitem__(self, key):
+            Counted.picked += np.size(key)
+            return np.asarray(self)[key]
+
+    rng = np.random.default_rng(6)
+    items = 50_000
+    vectors = (0.1 * rng.normal(size=(items, 5))).view(Counted)
+    none = [np.empty(0, dtype="int64")] * 20
+    block = np.arange(items), rng.normal(size=items), vectors
+    best_places(10)(np.zeros(20), 0.5 * rng.normal(size=(20, 5)), none, np.full(20, -np.inf), block)
+    assert 0 < Counted.picked < items / 20
