@@ -341,6 +341,39 @@ def test_checkpoints_on_a_local_disk_need_no_links_and_the_setting_is_restored(s
     assert sorted(tuple(r) for r in jobs.read_running_word_updates(spark, out).collect()) == [("a", 2), ("b", 2)]
 
 
+def test_logs_of_consumed_and_written_files_stay_short_on_a_local_disk(spark):
+    from tallyflow.streaming.run import plain_checkpoints
+
+    drops, out = f"{_folder('drops')}/weather", _folder("out")
+    os.makedirs(drops)
+
+    def drop(numbers):
+        for i in numbers:
+            with open(f"{drops}/{i:02}.csv", "w") as fh:
+                fh.write(f"2024-03-01 10:00:00.000 +0100,{i}.5,0.5,10.0,1000.0,Clear\n")  # made up for the test
+            os.utime(fh.name, (T0.timestamp() + i,) * 2)
+        with plain_checkpoints(spark, out):
+            finish(jobs.start_weather_to_json(stream_dropped_files(spark, drops), out, available_now=True))
+
+    short = {"spark.sql.streaming.minBatchesToRetain": "2", "spark.sql.streaming.fileSource.log.compactInterval": "2",
+             "spark.sql.streaming.fileSink.log.compactInterval": "2"}
+    before = dict(spark.conf.getAll)
+    for name, value in short.items():
+        spark.conf.set(name, value)
+    try:
+        drop(range(8))
+        time.sleep(1.1)
+        drop(range(8, 10))
+    finally:
+        for name in short:
+            spark.conf.unset(name)
+    assert dict(spark.conf.getAll) == before
+    for log in (f"{out}/_checkpoints/weather/sources/0", f"{out}/weather/_spark_metadata"):
+        kept = {name.split(".")[0] for name in os.listdir(log) if not name.startswith(".")}
+        assert "9" in kept and not kept & {"0", "1", "2", "3", "4"}, log
+    assert sorted(r.Temperature for r in jobs.read_weather_json(spark, out).collect()) == [i + 0.5 for i in range(10)]
+
+
 def test_long_log_of_partial_results_is_added_up_in_more_partitions(spark, monkeypatch):
     from tallyflow.streaming import run
 
